@@ -202,3 +202,29 @@ def header_rejected(header: Column) -> Column:
     lowered = F.transform(header, lambda n: F.lower(n))
     dup = F.size(F.array_distinct(lowered)) < F.size(lowered)
     return blank | dup
+
+
+def checked_records(lines: DataFrame, feed: Feed, *, strip_bom: bool = True, pre_import: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Records of the files that parse, and a status row per file.
+
+    A file parses when every record (header included) has line 1's field count
+    and no quoted field is left open at its end.  Returns ``(records, status)``:
+    records carry ``file_id, record_no`` (data records from 1, the header
+    excluded), ``first_line_no``, ``fields``, ``n_fields`` and the file's
+    ``header``; status has ``file_id, width, ok, problem``.
+    """
+    recs = feed_records(lines, feed, strip_bom=strip_bom, pre_import=pre_import)
+    heads = header_lines(lines, feed)
+    stats = recs.groupBy("file_id").agg(
+        F.min("n_fields").alias("_min"), F.max("n_fields").alias("_max"), F.max("open_end").alias("_open")
+    )
+    problem = F.when(F.col("_open"), F.lit("unterminated quoted field")).when(
+        (F.col("_min") != F.col("width")) | (F.col("_max") != F.col("width")), F.lit("ragged record")
+    )
+    status = heads.join(stats, "file_id").select("file_id", "header", "width", problem.alias("problem")).withColumn(
+        "ok", F.col("problem").isNull()
+    )
+    good = recs.join(status.filter("ok").select("file_id", "header"), "file_id")
+    offset = 1 if feed.has_headers else 0
+    good = good.withColumn("record_no", (F.col("rec_idx") - offset).cast("int")).filter(F.col("record_no") >= 1)
+    return good.drop("rec_idx"), status.drop("header")
