@@ -23,11 +23,15 @@ from feedkit.functions.types import cast_text, resolve_type
 from feedkit.operators.staging import KEY, FeedImport
 
 
-def typed(imp: FeedImport, target: str, *, strict_columns: bool = True) -> DataFrame:
+def typed(imp: FeedImport, target: str) -> DataFrame:
     """Typed records of a target: ``task_id, file_id, record_no``, the typed columns, ``cast_ok``.
 
     Values that do not cast are NULL and clear ``cast_ok`` (the lenient form).
     """
+    return imp._memoize(("typed", target), lambda: _typed(imp, target))
+
+
+def _typed(imp: FeedImport, target: str) -> DataFrame:
     cols = imp.config.columns_of(target)
     wide = imp.staged(target)
     typed_cols, oks = [], []
@@ -47,6 +51,10 @@ def feed_tasks(imp: FeedImport, target: str) -> DataFrame:
 
 def task_verdicts(imp: FeedImport, target: str) -> DataFrame:
     """Per parsed task of the target's feed: ``task_id, n_records, passed``."""
+    return imp._memoize(("verdicts", target), lambda: _task_verdicts(imp, target))
+
+
+def _task_verdicts(imp: FeedImport, target: str) -> DataFrame:
     per_task = typed(imp, target).groupBy("task_id").agg(
         F.count(F.lit(1)).alias("n_records"), F.min(F.col("cast_ok").cast("int")).alias("_ok")
     )
@@ -59,8 +67,12 @@ def task_verdicts(imp: FeedImport, target: str) -> DataFrame:
 
 def passing_records(imp: FeedImport, target: str) -> DataFrame:
     """Typed records of every task that passed for the target."""
-    ok = task_verdicts(imp, target).filter("passed").select("task_id")
-    return typed(imp, target).join(ok, "task_id", "left_semi").drop("cast_ok")
+
+    def build():
+        ok = task_verdicts(imp, target).filter("passed").select("task_id")
+        return typed(imp, target).join(ok, "task_id", "left_semi").drop("cast_ok")
+
+    return imp._memoize(("passing", target), build)
 
 
 def last_two(tasks: DataFrame) -> DataFrame:

@@ -123,13 +123,15 @@ class FeedImport:
         return self.lines.filter(F.col("import_name") == feed.import_name).select("file_id", "line_no", "raw")
 
     def all_headers(self) -> DataFrame:
-        """Line 1 of every delimited feed's files: ``import_name, file_id, header, width``."""
+        """Line 1 of every feed's files: ``import_name, file_id, header, width``.
+
+        Whole-line feeds give ``[line 1]`` and width 1; their rows only show
+        that the feed has landed files."""
 
         def build():
             parts = [
                 R.header_lines(self.feed_lines(f), f).withColumn("import_name", F.lit(f.import_name))
                 for f in self.parse_feeds
-                if not f.whole_line
             ]
             if not parts:
                 return self.spark.createDataFrame([], "file_id bigint, header array<string>, width int, import_name string")
@@ -188,9 +190,16 @@ class FeedImport:
         if self._layouts is not None:
             return self._layouts
         out: dict[str, list] = {f.import_name: [] for f in self.parse_feeds}
+        whole = [f.import_name for f in self.parse_feeds if f.whole_line]
+        heads = self.all_headers()
         rows = (
-            self.all_headers()
+            heads.filter(~F.col("import_name").isin(whole))
             .select("import_name", "header", "width", R.header_rejected(F.col("header")).alias("rejected"))
+            .unionByName(
+                heads.filter(F.col("import_name").isin(whole))
+                .select("import_name", F.array().cast("array<string>").alias("header"), F.lit(1).alias("width"),
+                        F.lit(False).alias("rejected"))
+            )
             .distinct()
             .limit(MAX_LAYOUTS + 1)
             .collect()
@@ -200,12 +209,11 @@ class FeedImport:
         present = {r["import_name"] for r in rows}
         for f in self.parse_feeds:
             exprs = self.referenced_paths(f)
-            if f.whole_line:
-                has_lines = not self.feed_lines(f).isEmpty()
-                out[f.import_name] = [(("c0",), self._resolves(["c0"], exprs))] if has_lines else []
-                continue
             if f.import_name not in present:
                 continue
+            if f.whole_line:
+                out[f.import_name] = [(("c0",), self._resolves(["c0"], exprs))]
+                continue
             seen = set()
             for r in rows:
                 if r["import_name"] != f.import_name:
