@@ -554,3 +554,12 @@ def missed_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_import(spark: SparkSession, data_dir: str) -> DataFrame:
     z = zone(spark, data_dir)
     return audit.upload_owners(z.landed_files, audit.role_closure(z.role_edges), z.feed_sources, z.task_log)
+
+
+def file_parse_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file of a delimited feed: whether it parses, and why not."""
+    imp = importer(spark, data_dir)
+    status = imp.all_status()
+    if status is None:
+        return spark.createDataFrame([], "file_id bigint, task_id bigint, import_name string, ok boolean, problem string")
+    return status.select("file_id", "task_id", "import_name", "ok", "problem")
