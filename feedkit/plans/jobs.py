@@ -221,11 +221,31 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_gate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validate.quality_gate_targets(importer(spark, data_dir))
+    """Verdict per task and target; only the pairs that pass are written to their targets."""
+    from feedkit import sinks
+
+    imp = importer(spark, data_dir)
+    verdicts = validate.quality_gate_targets(imp)
+    store = sinks.TableStore.for_run(spark)
+    stored = store.name("feedkit.publish_verdicts")
+    store.ensure_namespace("feedkit.publish_verdicts")
+    verdicts.write.format("parquet").saveAsTable(stored)
+    verdicts = spark.table(stored)
+    for t in imp.staged_targets():
+        ok = verdicts.filter((F.col("target_table") == t) & (F.col("verdict") == "published")).select("task_id")
+        cols = [c.target_column for c in imp.config.columns_of(t)]
+        store.append(publish.typed(imp, t).join(ok, "task_id", "left_semi").select("task_id", *cols), t)
+    return verdicts
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validate.quarantine(importer(spark, data_dir))
+    """Records failing a check, with the checks they fail, written to a quarantine table."""
+    from feedkit import sinks
+
+    q = validate.quarantine(importer(spark, data_dir))
+    store = sinks.TableStore.for_run(spark)
+    store.append(q, "quarantine.records")
+    return store.read("quarantine.records")
 
 
 def duplicate_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,23 +348,57 @@ def refresh_reports(spark: SparkSession, data_dir: str, import_name: str = "parc
 # -- publishing ---------------------------------------------------------------
 
 
+def _recreate_and_read(spark: SparkSession, loads: DataFrame, target: str, tasks: list[int]) -> DataFrame:
+    """Recreate ``target`` from each task's load in turn; return current and backup rows."""
+    from feedkit import sinks
+
+    store = sinks.TableStore.for_run(spark)
+    for t in sorted(tasks):
+        store.recreate(loads.filter(F.col("task_id") == t), target)
+    parts = [store.read(target).withColumn("generation", F.lit("current"))] if store.exists(target) else []
+    backup = store.read_backup(target)
+    if backup is not None:
+        parts.append(backup.withColumn("generation", F.lit("backup")))
+    if not parts:
+        return loads.limit(0).withColumn("generation", F.lit(None).cast("string"))
+    return _union(parts)
+
+
 def publish_recreate(spark: SparkSession, data_dir: str, target: str = "market.office_a") -> DataFrame:
+    """Recreate a target from each task in turn, keeping the previous load as backup.
+
+    A task whose values do not all cast changes nothing.  Each recreate drops
+    the older backup, so of the passing tasks only the last two leave rows;
+    those two recreates are run, older first.
+    """
     imp = importer(spark, data_dir)
-    out = publish.recreate_generations(imp, target)
     cols = [c.target_column for c in imp.config.columns_of(target)]
+    tasks = [r["task_id"] for r in publish.last_two(publish.task_verdicts(imp, target).filter("passed")).collect()]
+    out = _recreate_and_read(spark, publish.passing_records(imp, target).select("task_id", *cols), target, tasks)
     return out.select("generation", "task_id", *cols)
 
 
 def publish_append(spark: SparkSession, data_dir: str, target: str = "registry.parcels") -> DataFrame:
+    """Append every passing task by column name to an initially empty target, then read it."""
+    from feedkit import sinks
+
     imp = importer(spark, data_dir)
     cols = [c.target_column for c in imp.config.columns_of(target)]
-    return publish.passing_records(imp, target).select("task_id", *cols)
+    loads = publish.passing_records(imp, target).select("task_id", *cols)
+    store = sinks.TableStore.for_run(spark)
+    store.ensure_namespace(target)
+    loads.limit(0).write.format("parquet").saveAsTable(store.name(target))
+    store.append(loads, target)
+    return store.read(target).select("task_id", *cols)
 
 
 def write_recreate(spark: SparkSession, data_dir: str, target: str = "tariffs.prices") -> DataFrame:
+    """Recreate an all-text target from each parsed task in turn (one backup kept)."""
     imp = importer(spark, data_dir)
     cols = [c.target_column for c in imp.config.columns_of(target)]
-    return publish.text_generations(imp, target).select("generation", "task_id", *cols)
+    tasks = [r["task_id"] for r in publish.last_two(publish.feed_tasks(imp, target)).collect()]
+    out = _recreate_and_read(spark, imp.staged(target).select("task_id", *cols), target, tasks)
+    return out.select("generation", "task_id", *cols)
 
 
 def write_append(spark: SparkSession, data_dir: str, target: str = "tariffs.prices") -> DataFrame:
