@@ -230,7 +230,7 @@ def check_constraints(imp: FeedImport, targets: list[str]) -> DataFrame:
         vac = F.when(F.col("vacancy_pct").rlike(number), F.col("vacancy_pct").try_cast("decimal(38,10)"))
         counts = wide.agg(
             F.count_if(F.col("code").isNull()).alias("code_not_null"),
-            F.count_if(F.col("city").isNull() | F.col("city").rlike(r"^\s*$")).alias("city_not_blank"),
+            F.count_if(F.col("city").isNull() | F.col("city").rlike(r"(?U)^\s*$")).alias("city_not_blank"),
             F.count_if(F.col("year").isNull()).alias("year_not_null"),
             F.count_if((vac < 0) | (vac > 100)).alias("vacancy_range"),
         )

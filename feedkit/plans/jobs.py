@@ -8,6 +8,7 @@ defaults used by the service's own runs.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from feedkit.functions.types import cast_text
 from feedkit.operators import audit, landing, publish, staging, validate
 from feedkit.operators.staging import FeedImport
-from feedkit.session import apply_settings
+from feedkit.plans import runs
+from feedkit.session import apply_settings, checkpoint_dir
 from feedkit.sources import records as R
 from feedkit.sources.landing import LandingZone
 
@@ -339,10 +341,23 @@ def set_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_reports(spark: SparkSession, data_dir: str, import_name: str = "parcel_registry", target_like: str = "registry.%") -> DataFrame:
-    """Regex and filtered lookup reports for one source's tasks and matching targets."""
+    """Regex and filtered lookup reports for one source's tasks and matching targets.
+
+    The reports are stored partitioned by target and task (the index), and a
+    refresh overwrites only the partitions it recomputes.
+    """
     imp = importer(spark, data_dir)
     targets = [t for t in imp.staged_targets() if imp.config.route_of(t).import_name == import_name and publish._like(t, target_like)]
-    return validate.validation_report(imp, targets)
+    report = validate.validation_report(imp, targets)
+    path = f"{checkpoint_dir(spark).rstrip('/')}/feedkit-reports-{uuid.uuid4().hex[:10]}"
+    (
+        report.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("target_table", "task_id")
+        .parquet(path)
+    )
+    stored = spark.read.parquet(path)
+    return stored.select(F.col("task_id").cast("long"), "target_table", "target_column", "check", "value", "n_rows")
 
 
 # -- publishing ---------------------------------------------------------------
@@ -440,10 +455,33 @@ def publish_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_pending(spark: SparkSession, data_dir: str, step: str = "fill_table", target_like: str = "registry.%") -> DataFrame:
+    """Run queued steps matching ``step`` and a LIKE pattern, once.
+
+    Rows of each newly completed step are appended to its target first; then
+    completion rows are appended to the ledger (never updated in place).  The
+    result folds the ledger to one row per (task_id, step, target).
+    """
+    from feedkit import sinks
+
     z = zone(spark, data_dir)
     imp = staging.from_landing(z)
-    after, _ = publish.pending_fill(imp, z.step_ledger, step, target_like)
-    return after
+    store = sinks.TableStore.for_run(spark)
+    ledger_root = f"{checkpoint_dir(spark).rstrip('/')}/feedkit-ledger-{uuid.uuid4().hex[:10]}"
+    z.step_ledger.write.parquet(f"{ledger_root}/queued")
+    ledger = spark.read.parquet(f"{ledger_root}/queued")
+    after, appended = publish.pending_fill(imp, ledger, step, target_like)
+    for rows in appended:
+        target = rows.select("target_table").limit(1).collect()
+        if target:
+            store.append(rows.drop("target_table"), target[0]["target_table"])
+    before = ledger.groupBy("task_id", "step", "target").agg(F.max(F.col("completed").cast("int")).alias("_was"))
+    names = ledger.select("task_id", "import_name").dropDuplicates(["task_id"])
+    newly = after.join(before, ["task_id", "step", "target"]).filter(F.col("completed") & (F.col("_was") == 0))
+    newly.join(names, "task_id").select("task_id", "import_name", "step", "target", "completed").write.parquet(
+        f"{ledger_root}/completions"
+    )
+    final = ledger.unionByName(spark.read.parquet(f"{ledger_root}/completions"))
+    return final.groupBy("task_id", "step", "target").agg(F.max(F.col("completed").cast("int")).cast("boolean").alias("completed"))
 
 
 def write_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -458,7 +496,12 @@ def write_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Due feeds imported from the files landed since their last update."""
+    """Due feeds imported from the files landed since their last update.
+
+    The import run stores staged tables, reports, queued steps and each task's
+    own outcome, and a copy of the feed table with the imported feeds'
+    last_update stamped to the day of ``as_of``.
+    """
     z = zone(spark, data_dir)
     due = audit.due_sources(z.feed_sources, as_of).join(z.feed_sources.select("import_name", "last_update"), "import_name")
     window = z.landed_files.join(due, "import_name").filter(
@@ -466,6 +509,11 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
     )
     files = window.select("file_id", "task_id", "import_name")
     imp = FeedImport(spark, z.config, z.raw_lines.join(files.select("file_id"), "file_id", "left_semi"), files)
+    run = runs.run_import(imp, f"{checkpoint_dir(spark).rstrip('/')}/feedkit-refresh-{uuid.uuid4().hex[:10]}")
+    stamped = z.feed_sources.join(due.select("import_name", F.lit(True).alias("_due")), "import_name", "left").withColumn(
+        "last_update", F.when(F.col("_due"), F.to_date(F.lit(as_of))).otherwise(F.col("last_update"))
+    ).drop("_due")
+    stamped.write.parquet(f"{run.root}/feed_sources")
     reached, failed = [], []
     for t in imp.staged_targets():
         reached.append(imp.routed(t).select("file_id", "record_no"))
