@@ -44,16 +44,18 @@ def quote_count(text: Column) -> Column:
 def field_pattern(delimiter: str) -> str:
     """Regex whose group 1 is one raw field; quoted parts may hold the delimiter.
 
-    A field is a run of unquoted characters and quoted sections; the first field
-    starts the text and each later one follows an unquoted delimiter.
+    A field is a run of unquoted characters and quoted sections following an
+    unquoted delimiter.  The record is matched with one delimiter put in front,
+    so every match consumes its delimiter and none is empty (an empty match
+    would make the matcher skip the next character).
     """
     d = re.escape(delimiter)
-    return f'(?:^|{d})((?:[^{d}"]++|"[^"]*+")*+)'
+    return f'{d}((?:[^{d}"]++|"[^"]*+")*+)'
 
 
 def split_raw_fields(text: Column, delimiter: str) -> Column:
     """Raw (still quoted) fields of a delimited record, in order."""
-    return F.regexp_extract_all(text, F.lit(field_pattern(delimiter)), 1)
+    return F.regexp_extract_all(F.concat(F.lit(delimiter), text), F.lit(field_pattern(delimiter)), 1)
 
 
 def unquote_field(f: Column) -> Column:
