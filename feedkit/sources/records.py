@@ -102,7 +102,7 @@ class RecordOptions:
     """How lines group into records."""
 
     quoted: bool = True
-    numbered_by_line: bool = False
+    numbered_by_line: bool = False  # no lines were dropped, so line numbers count records
     chunk_lines: int = CHUNK_LINES
 
 
@@ -125,9 +125,22 @@ def assemble_records(lines: DataFrame, options: RecordOptions) -> DataFrame:
             "text",
             F.lit(False).alias("open_end"),
         )
-    pos = _chunked_running(lines, F.col("_q") % 2, options.chunk_lines) if "_q" in lines.columns else None
-    if pos is None:
-        pos = _chunked_running(lines.withColumn("_q", T.quote_count(F.col("text"))), F.col("_q") % 2, options.chunk_lines)
+    q = lines.withColumn("_q", T.quote_count(F.col("text")))
+    plain = None
+    if options.numbered_by_line:
+        # Files without a line of odd quote count have one record per line:
+        # they skip the shuffle and sort that record positions need.
+        quoted_files = q.filter(F.col("_q") % 2 == 1).select("file_id").distinct()
+        plain = q.join(quoted_files, "file_id", "left_anti").select(
+            "file_id",
+            F.col("line_no").cast("int").alias("rec_idx"),
+            F.col("line_no").alias("first_line_no"),
+            F.lit(1).alias("n_lines"),
+            "text",
+            F.lit(False).alias("open_end"),
+        )
+        q = q.join(quoted_files, "file_id", "left_semi")
+    pos = _chunked_running(q, F.col("_q") % 2, options.chunk_lines)
     single = pos.filter(F.col("is_start") & ~F.col("open_after")).select(
         "file_id",
         "rec_idx",
@@ -154,7 +167,8 @@ def assemble_records(lines: DataFrame, options: RecordOptions) -> DataFrame:
             "open_end",
         )
     )
-    return single.unionByName(multi)
+    out = single.unionByName(multi)
+    return out if plain is None else plain.unionByName(out)
 
 
 def parse_records(records: DataFrame, feed: Feed) -> DataFrame:
@@ -174,7 +188,7 @@ def feed_records(lines: DataFrame, feed: Feed, *, strip_bom: bool = True, pre_im
     decoded = decoded_lines(lines, feed, strip_bom=strip_bom, pre_import=pre_import)
     options = RecordOptions(
         quoted=not feed.whole_line,
-        numbered_by_line=feed.whole_line and not (pre_import and feed.drop_line_pattern),
+        numbered_by_line=not (pre_import and feed.drop_line_pattern),
     )
     return parse_records(assemble_records(decoded, options), feed)
 

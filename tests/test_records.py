@@ -27,14 +27,15 @@ def test_split_and_unquote(spark):
     assert got[1] == ['a"b']
 
 
+@pytest.mark.parametrize("by_line", [False, True])
 @pytest.mark.parametrize("chunk", [1, 2, 3, 1000])
-def test_multiline_records_across_chunks(spark, chunk):
+def test_multiline_records_across_chunks(spark, chunk, by_line):
     rng = random.Random(7)
     files = {}
     for fid in range(1, 6):
         ls = []
         for _ in range(rng.randint(1, 25)):
-            kind = rng.random()
+            kind = rng.random() if fid % 2 else 1.0
             if kind < 0.25:
                 ls += [b'a|"note', b"more", b'end"|z']
             elif kind < 0.35:
@@ -43,7 +44,8 @@ def test_multiline_records_across_chunks(spark, chunk):
                 ls.append(b"p|q|r")
         files[fid] = ls
     df = _lines(spark, files).withColumn("text", F.col("raw").cast("string")).drop("raw")
-    got = R.assemble_records(df, R.RecordOptions(quoted=True, chunk_lines=chunk)).collect()
+    opts = R.RecordOptions(quoted=True, numbered_by_line=by_line, chunk_lines=chunk)
+    got = R.assemble_records(df, opts).collect()
     got = sorted((r["file_id"], r["rec_idx"], r["first_line_no"], r["text"], r["open_end"]) for r in got)
     exp = []
     for fid, ls in files.items():
