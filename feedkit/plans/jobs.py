@@ -219,7 +219,19 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validate.quality_gate(importer(spark, data_dir))
+    """Per task: report rows and a publish/error verdict; error tasks get an error status.
+
+    The statuses are written as a task-status table next to the verdicts (the
+    run log itself is not rewritten).
+    """
+    verdicts = validate.quality_gate(importer(spark, data_dir))
+    path = f"{checkpoint_dir(spark).rstrip('/')}/feedkit-gate-{uuid.uuid4().hex[:10]}"
+    verdicts.write.parquet(f"{path}/verdicts")
+    stored = spark.read.parquet(f"{path}/verdicts")
+    stored.filter(F.col("verdict") == "error").select(
+        "task_id", F.concat(F.lit("error: quality gate, "), F.col("n_report_rows").cast("string"), F.lit(" report rows")).alias("status")
+    ).write.parquet(f"{path}/task_status")
+    return stored
 
 
 def quality_gate_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,17 +67,18 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make feedkit importable in Python workers (as ``--py-files`` would).
+    """Make feedkit importable in Python workers on a local master.
 
-    Steps that run pandas functions on executors call this first.  The
-    package is zipped once per application and added with ``addPyFile``.
+    Steps that run pandas functions on executors call this first.  On a local
+    master the package is zipped once per application and added with
+    ``addPyFile``; on a cluster, ship it with ``--py-files`` or install it.
     """
     import os
     import zipfile
 
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
     target = os.path.join(tempfile.mkdtemp(prefix="feedkit-pyfiles-"), "feedkit.zip")

@@ -4,9 +4,10 @@ Tables are catalog tables named ``schema.table`` like the targets.  A
 ``TableStore`` can prefix every schema so that independent runs do not share
 tables.  Recreate writes the new table fully under a side name before the
 renames, so a failed write leaves the current table and its backup as they
-were.  Appends match columns by name and fill the table's extra columns with
-NULL.  Per-task slices use dynamic partition overwrite, so publishing a task
-again replaces exactly that task's rows.
+were.  A store drops only tables it wrote itself in the same run.  Appends
+match columns by name and fill the table's extra columns with NULL.  Per-task
+slices use dynamic partition overwrite, so publishing a task again replaces
+exactly that task's rows.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, prefix: str = ""):
         self.spark = spark
         self.prefix = prefix
+        self._made: set[str] = set()
 
     @classmethod
     def for_run(cls, spark: SparkSession) -> "TableStore":
@@ -46,17 +48,35 @@ class TableStore:
     def exists(self, target: str) -> bool:
         return self.spark.catalog.tableExists(self.name(target))
 
+    def _drop_own(self, table: str) -> None:
+        """Drop a table this store wrote in this run; refuse to drop any other."""
+        if not self.spark.catalog.tableExists(table):
+            return
+        if table not in self._made:
+            raise RuntimeError(f"{table} exists and was not written by this run; drop it before publishing")
+        self.spark.sql(f"DROP TABLE {_quote(table)}")
+        self._made.discard(table)
+
     def recreate(self, df: DataFrame, target: str) -> None:
-        """Make ``df`` the current table and the previous one its ``_old`` backup."""
+        """Make ``df`` the current table and the previous one its ``_old`` backup.
+
+        The new load is written fully under a side name first; only then is the
+        older backup dropped and the two renames done.
+        """
         self.ensure_namespace(target)
         full = self.name(target)
         side, old = f"{full}__new", f"{full}_old"
-        self.spark.sql(f"DROP TABLE IF EXISTS {_quote(side)}")
-        df.write.mode("overwrite").format("parquet").saveAsTable(side)
-        self.spark.sql(f"DROP TABLE IF EXISTS {_quote(old)}")
+        self._drop_own(side)
+        df.write.format("parquet").saveAsTable(side)
+        self._made.add(side)
+        self._drop_own(old)
         if self.spark.catalog.tableExists(full):
             self.spark.sql(f"ALTER TABLE {_quote(full)} RENAME TO {_quote(old)}")
+            self._made.discard(full)
+            self._made.add(old)
         self.spark.sql(f"ALTER TABLE {_quote(side)} RENAME TO {_quote(full)}")
+        self._made.discard(side)
+        self._made.add(full)
 
     def append(self, df: DataFrame, target: str) -> None:
         """Append by column name; the table's columns the load lacks stay NULL."""
@@ -64,6 +84,7 @@ class TableStore:
         full = self.name(target)
         if not self.spark.catalog.tableExists(full):
             df.write.format("parquet").saveAsTable(full)
+            self._made.add(full)
             return
         append_by_name(df, full)
 
