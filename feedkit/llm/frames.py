@@ -63,3 +63,25 @@ def map_texts(
 def documents(docs: DataFrame, *more: str) -> DataFrame:
     """The columns that an operator reads, whatever else the table holds."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *more)
+
+
+def blocked(left: DataFrame, right: DataFrame, key: str, size: int) -> DataFrame:
+    """Bring the rows of two sides that share a key together, in blocks.
+
+    Both sides have the columns ``key``, ``id`` and whatever else the caller
+    compares.  A key's rows are dealt into blocks of about ``size`` on either
+    side, and every left block meets every right block once, so a key that
+    holds a large share of all rows spreads over many groups of bounded size.
+    Returns the rows with the columns ``left`` (which side), ``left_block`` and
+    ``right_block``, in partitions sorted by key and blocks.
+    """
+    counts = (
+        left.groupBy(key).agg(F.ceil(F.count("*") / size).cast("int").alias("lefts"))
+        .join(right.groupBy(key).agg(F.ceil(F.count("*") / size).cast("int").alias("rights")), key)
+    )
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    a = left.join(counts, key).withColumn("left", F.lit(True)).withColumn("left_block", own("lefts")).withColumn("right_block", every("rights"))
+    b = right.join(counts, key).withColumn("left", F.lit(False)).withColumn("right_block", own("rights")).withColumn("left_block", every("lefts"))
+    met = a.unionByName(b).drop("lefts", "rights")
+    return met.repartition(key, "left_block", "right_block").sortWithinPartitions(key, "left_block", "right_block")
