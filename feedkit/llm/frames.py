@@ -31,28 +31,29 @@ def saved(df: DataFrame, *partitioned: str) -> DataFrame:
 def map_texts(
     docs: DataFrame,
     schema: str,
-    compute: Callable[[list], tuple[np.ndarray | None, Sequence]],
+    compute: Callable[..., tuple[np.ndarray | None, Sequence]],
     keep: Sequence[str] = ("doc_id",),
-    column: str = "text",
+    reads: Sequence[str] = ("text",),
 ) -> DataFrame:
     """Rows computed from whole texts, batch by batch.
 
-    ``compute`` gets a batch's texts and returns the columns of ``schema``
-    with, for each row, the index of its text; None stands for one row per
-    text, in order.  The columns in ``keep`` are carried over unchanged.
+    ``compute`` gets a batch's columns in ``reads`` as lists and returns, for
+    each row that it makes, the index of the row it is made from, and the
+    columns of ``schema``; None stands for one row per input row, in order.
+    The columns in ``keep`` are carried over unchanged.
     """
     ship_package(docs.sparkSession)
-    docs = docs.select(*keep, column)
+    docs = docs.select(*dict.fromkeys([*keep, *reads]))
     added = StructType.fromDDL(schema)
     types = [to_arrow_type(f.dataType) for f in added.fields]
     out = StructType([docs.schema[k] for k in keep] + added.fields)
-    keep, names = list(keep), out.names
+    keep, reads, names = list(keep), list(reads), out.names
 
     def run(batches):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            rows, columns = compute(batch.column(column).to_pylist())
+            rows, columns = compute(*(batch.column(c).to_pylist() for c in reads))
             kept = [batch.column(k) if rows is None else batch.column(k).take(pa.array(rows, pa.int64())) for k in keep]
             made = [c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, types, strict=True)]
             yield pa.RecordBatch.from_arrays([*kept, *made], names=names)
