@@ -64,8 +64,8 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 _WORD = np.ones(256, bool)
 _WORD[[0x20, *range(0x09, 0x0E)]] = False
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 def word_spans(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -83,7 +83,7 @@ def word_spans(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarr
 def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word, A to Z lower-cased, and where each text's words begin in that array."""
     data, starts, ends, first = word_spans(texts)
-    return span_hashes(running_sums(_LOWER[data]), starts, ends), first
+    return span_hashes(running_sums(LOWER[data]), starts, ends), first
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
