@@ -8,9 +8,9 @@ miss probability.  Survivors are verified on their full shingle sets.
 
 A band's documents are first compared with one of them alone.  Only where this
 leaves a band split between components are the documents of the smaller ones
-compared with the others, in blocks: first the likeliest partner of each, then
-all that the posterior lets pass.  So no link is lost, and a group of
-thousands of copies never becomes all its pairs.
+compared with the others, in blocks, likeliest pairs first.  These are verified
+on the spot, and a block reports only links that join components.  So no link
+between groups is lost, and thousands of copies never become all their pairs.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ BANDS, ROWS = 24, 4
 HASHES = BANDS * ROWS
 BATCH = 24
 MISS_PROBABILITY = 1e-5
-BLOCK = 2048
+BLOCK = 1024
 
 _random = np.random.default_rng(20240229)
 _FACTORS = _random.integers(1, 1 << 31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -85,6 +85,16 @@ def may_reach(left: np.ndarray, right: np.ndarray, threshold: float, miss: float
     return survives, matches
 
 
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted shingle sets have a Jaccard similarity of ``percent`` or more."""
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    both = np.concatenate([a, b])
+    both.sort()
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= percent * (len(both) - common)
+
+
 def _signatures(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint16).reshape(-1, HASHES)
 
@@ -116,14 +126,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
 
     links = saved(_links(_likely(pairs, sets, percent, miss), docs, shingle, percent))
     labels = components(links)
-    for best in (True, False):
-        candidates = saved(_across(keys, sets, labels, percent, miss, best))
-        if candidates.isEmpty():
-            break
-        more = saved(_links(candidates, docs, shingle, percent))
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            labels = components(links)
+    more = saved(_across(keys, sets, labels, docs, shingle, percent, miss))
+    if not more.isEmpty():
+        labels = components(links.unionByName(more))
 
     found = sets.select("set_id", "id").join(labels, "id", "left").select("set_id", F.coalesce("component", "id").alias("component_id"))
     alone = F.col("n_shingles") == 0
@@ -158,46 +163,50 @@ def _links(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> Dat
             sets = dict(zip(texts, shingle_sets(list(texts), shingle), strict=True))
             keep = []
             for a, b in zip(batch["left"], batch["right"], strict=True):
-                a, b = sets[a], sets[b]
-                both = np.concatenate([a, b])
-                both.sort()
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(a) + len(b) - common))
+                keep.append(similar(sets[a], sets[b], percent))
             yield batch.loc[keep, ["id", "other"]].set_axis(["a", "b"], axis=1)
 
     return pairs.join(left, "id").join(right, "other").mapInPandas(verify, "a long, b long")
 
 
-def _across(keys: DataFrame, sets: DataFrame, labels: DataFrame, percent: int, miss: float, best: bool) -> DataFrame:
-    """Candidates of different components that share a band: each document's likeliest partner, or all."""
+def _across(keys: DataFrame, sets: DataFrame, labels: DataFrame, docs: DataFrame, shingle: int, percent: int, miss: float) -> DataFrame:
+    """Links a, b between different components of a band, enough to join all that are linked."""
     own = keys.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     parts = own.groupBy("band", "component").agg(F.count("*").alias("n"))
     # Two documents of one band have been compared already.
     split = parts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("parts"), F.sum("n").alias("n")).where("parts > 1 and n > 2")
-    rows = own.join(split.select("band", F.col("most.component").alias("main")), "band").join(sets.select("id", "signature"), "id")
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    rows = own.join(split.select("band", F.col("most.component").alias("main")), "band").join(sets.select("id", "signature"), "id").join(texts, "id")
     left, right = rows.where("component <> main").drop("main"), rows.drop("main")
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
+    def compare(group: pd.DataFrame) -> pd.DataFrame | None:
         on = group["left"].to_numpy(bool)
         if not on.any() or on.all():
             return None
-        a, b = group[on], group[~on]
-        sa, sb = _signatures(a["signature"]), _signatures(b["signature"])
-        found = []
-        for i in range(len(a)):
-            other = np.flatnonzero(b["component"].to_numpy() != a["component"].iat[i])
-            passes, matches = may_reach(np.broadcast_to(sa[i], (len(other), HASHES)), sb[other], percent / 100, miss)
-            if passes.any():
-                chosen = other[[np.argmax(np.where(passes, matches, -1))]] if best else other[passes]
-                found.append(pd.DataFrame({"id": a["id"].iat[i], "other": b["id"].to_numpy()[chosen]}))
-        return pd.concat(found) if found else None
+        ids, texts, signatures = group["id"].to_numpy(), group["text"].tolist(), _signatures(group["signature"])
+        component, known, found = group["component"].to_numpy().copy(), {}, []
+
+        def shingles_of(i: int) -> np.ndarray:
+            if i not in known:
+                known[i] = next(shingle_sets([texts[i]], shingle))
+            return known[i]
+
+        rights = np.flatnonzero(~on)
+        for i in np.flatnonzero(on).tolist():
+            others = rights[component[rights] != component[i]]
+            passes, matches = may_reach(np.broadcast_to(signatures[i], (len(others), HASHES)), signatures[others], percent / 100, miss)
+            others = others[passes][np.argsort(-matches[passes], kind="stable")]
+            for j in others.tolist():
+                if component[i] != component[j] and similar(shingles_of(i), shingles_of(j), percent):
+                    found.append((ids[i], ids[j]))
+                    component[component == component[j]] = component[i]
+        return pd.DataFrame(found, columns=["a", "b"])
 
     def run(batches):
         for whole in whole_groups(batches, ["band", "left_block", "right_block"]):
             yield from each_group(whole, ["band", "left_block", "right_block"], compare)
 
-    met = blocked(left, right, "band", BLOCK).mapInPandas(run, "id long, other long")
-    return met.select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct()
+    return blocked(left, right, "band", BLOCK).mapInPandas(run, "a long, b long").distinct()
 
 
 def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
