@@ -2,10 +2,12 @@
 
 Documents longer than a sequence are cut so that every piece but the first
 fills one.  The other pieces are dealt to partitions of bounded size, and each
-partition packs its own by best-fit decreasing.  Dual feasible functions give
-a lower bound on the sequences that a partition needs; where the packing is
-above the bound, the partition gives up the pieces of its unfilled sequences,
-and those of all such partitions are mixed and packed again.
+partition packs its own by best-fit decreasing.  Dual feasible functions give a
+lower bound on the sequences that pieces need, for a partition and for all.
+While the whole is above its bound, partitions that are above theirs, or that
+chance has dealt too many large pieces to fill, give up their sequences; these
+are mixed and packed again in partitions of twice the size.  A new packing
+counts only if it takes fewer sequences than the one it replaces.
 """
 
 from __future__ import annotations
@@ -25,18 +27,22 @@ from feedkit.llm.frames import documents, map_texts, saved
 from feedkit.session import ship_package
 
 CAPACITY = 1024
-#: Pieces that one task packs at most, give or take the evenness of a random deal.
-PARTITION_PIECES = 250_000
+#: Pieces that one task packs at first, give or take the evenness of a random deal; each exchange doubles it.
+PARTITION_PIECES = 100_000
 EXCHANGES = 3
 
 
 def lower_bound(lengths: np.ndarray, capacity: int) -> int:
-    """Sequences that any packing needs, by the best of two families of dual feasible functions.
+    """Sequences that any packing of these lengths needs."""
+    return histogram_bound(np.bincount(lengths, minlength=capacity + 1), capacity)
+
+
+def histogram_bound(count: np.ndarray, capacity: int) -> int:
+    """The bound from the number of pieces of each length, by the best of two families of dual feasible functions.
 
     The first lifts lengths above capacity - t to a full sequence and drops
     those below t; the second rounds lengths to multiples of capacity / k.
     """
-    count = np.bincount(lengths, minlength=capacity + 1)
     size = np.arange(capacity + 1)
     best = 0
     for t in range(capacity // 2 + 1):
@@ -86,32 +92,36 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, partition_pieces: int = PA
     ship_package(spark)
     pieces = saved(pieces.drop("sequence_id", "offset").withColumn("piece_id", F.monotonically_increasing_id()))
     full = pieces.where(F.col("length") == capacity).select("piece_id", F.col("piece_id").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    rest = pieces.where(F.col("length") < capacity).select("piece_id", F.col("length").cast("long").alias("length"))
+    # At first, every piece has a sequence of its own.
+    rest = pieces.where(F.col("length") < capacity).select("piece_id", F.col("length").cast("long").alias("length"), F.col("piece_id").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        sequence, offset, n = best_fit_decreasing(group["length"].to_numpy(), capacity)
-        gap = n - lower_bound(group["length"].to_numpy(), capacity)
-        filled = np.bincount(sequence, group["length"], minlength=n)
-        # A sequence is named after its first piece, so that names differ between partitions and rounds.
-        first = np.zeros(n, np.int64)
-        first[sequence[offset == 0]] = group["piece_id"].to_numpy()[offset == 0]
-        return pd.DataFrame({"piece_id": group["piece_id"], "length": group["length"], "sequence_id": first[sequence], "offset": offset, "open": (gap > 0) & (filled[sequence] < capacity)})
-
-    done, parts = full, None
+        ids, lengths = group["piece_id"].to_numpy(), group["length"].to_numpy()
+        names, sequence = np.unique(group["sequence_id"].to_numpy(), return_inverse=True)
+        offset = group["offset"].to_numpy()
+        packed, places, n = best_fit_decreasing(lengths, capacity)
+        if n < len(names):
+            sequence, offset, names = packed, places, np.zeros(n, np.int64)
+            # A sequence is named after its first piece, so that names differ between partitions.
+            names[sequence[offset == 0]] = ids[offset == 0]
+        # Pieces that fill their sequences have nothing to gain from others.
+        gap = len(names) - (-(-int(lengths.sum()) // capacity))
+        return pd.DataFrame({"piece_id": ids, "length": lengths, "sequence_id": names[sequence], "offset": offset, "open": gap > 0})
+
+    done = full
     for turn in range(exchanges + 1):
-        n = rest.count()
-        fewer = max(1, -(-n // partition_pieces))
-        if not n:
-            break
-        last = fewer == 1 or turn == exchanges or fewer == parts and turn > 1
-        parts = fewer
-        dealt = rest.withColumn("part", F.pmod(F.xxhash64("piece_id", F.lit(turn)), F.lit(parts)))
+        parts = max(1, -(-rest.count() // (partition_pieces << turn)))
+        dealt = rest.withColumn("part", F.pmod(F.xxhash64("sequence_id", F.lit(turn)), F.lit(parts)))
         packed = saved(dealt.groupBy("part").applyInPandas(run, "piece_id long, length long, sequence_id long, offset long, open boolean"))
-        settled = packed if last else packed.where(~F.col("open"))
-        done = done.unionByName(settled.select("piece_id", "sequence_id", "offset"))
+        count = np.zeros(capacity + 1, np.int64)
+        for length, n in rest.groupBy("length").count().collect():  # one row per length
+            count[length] = n
+        certified = packed.where("offset = 0").count() <= histogram_bound(count, capacity)
+        last = certified or parts == 1 or turn == exchanges
+        done = done.unionByName((packed if last else packed.where(~F.col("open"))).select("piece_id", "sequence_id", "offset"))
         if last:
             break
-        rest = packed.where("open").select("piece_id", "length")
+        rest = packed.where("open").drop("open")
     return pieces.join(done, "piece_id").drop("piece_id")
 
 
