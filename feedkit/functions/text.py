@@ -92,3 +92,9 @@ def clean_value(value: Column, token: str | None) -> Column:
     if token is None:
         return trimmed
     return F.nullif(trimmed, F.lit(token))
+
+
+def only_json(text: Column) -> Column:
+    """The text if it is exactly one JSON value, else NULL (single quotes and trailing text are no JSON)."""
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(values) == 1, text)

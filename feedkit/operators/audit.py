@@ -9,13 +9,13 @@ Lineage is cut with reliable checkpoints every few rounds.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedkit.session import checkpoint_dir
 
-MAX_ROUNDS = 1000
 CHECKPOINT_EVERY = 4
 
 
@@ -32,7 +32,7 @@ def role_closure(edges: DataFrame, principals: DataFrame | None = None) -> DataF
         principals = edges.select(F.col("member_name").alias("principal")).distinct()
     held = principals.select("principal", F.col("principal").alias("role")).distinct().checkpoint()
     frontier = held
-    for i in range(1, MAX_ROUNDS + 1):
+    for i in count(1):
         step = (
             frontier.join(grants, F.col("role") == F.col("holder"))
             .select("principal", F.col("granted").alias("role"))
@@ -48,7 +48,6 @@ def role_closure(edges: DataFrame, principals: DataFrame | None = None) -> DataF
         if new.isEmpty():
             return held
         frontier = new
-    raise RuntimeError(f"role closure did not converge in {MAX_ROUNDS} rounds")
 
 
 def visible_feeds(closure: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -159,7 +158,7 @@ def missed_refreshes(task_log: DataFrame, feeds: DataFrame) -> DataFrame:
     )
 
 
-def lookup_dependency_order(column_maps: DataFrame, routes: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def lookup_dependency_order(column_maps: DataFrame, routes: DataFrame) -> DataFrame:
     """Staging level of each target: 0 without lookups, else one more than its lookups.
 
     Levels are assigned in rounds; a target is placed once all its lookups are.
@@ -173,7 +172,7 @@ def lookup_dependency_order(column_maps: DataFrame, routes: DataFrame, max_round
     )
     checkpoint_dir(column_maps.sparkSession)
     placed = nodes.join(deps, "target_table", "left_anti").withColumn("level", F.lit(0))
-    for _ in range(max_rounds):
+    while True:
         pending = nodes.join(placed, "target_table", "left_anti")
         cand = pending.join(deps, "target_table").join(
             placed.select(F.col("target_table").alias("dep"), F.col("level").alias("dep_level")), "dep", "left"

@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections import Counter
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -146,7 +147,7 @@ class FeedImport:
             parts = [
                 R.feed_records(self.feed_lines(f), f).withColumn("import_name", F.lit(f.import_name))
                 for f in self.parse_feeds
-                if self.has_layouts(f)
+                if self.landed(f)
             ]
             if not parts:
                 return None
@@ -157,7 +158,7 @@ class FeedImport:
     def records(self, feed: Feed) -> DataFrame:
         """Parsed records of a feed, every file, before any file check."""
         allr = self.all_records()
-        if allr is None or not self.has_layouts(feed):
+        if allr is None or not self.landed(feed):
             return R.feed_records(self.feed_lines(feed), feed).limit(0)
         return allr.filter(F.col("import_name") == feed.import_name).drop("import_name")
 
@@ -172,12 +173,16 @@ class FeedImport:
         return sorted(set(exprs))
 
     def _resolves(self, names: list[str], exprs: list[str]) -> bool:
+        """Whether a file with these column names has all that the expressions read, to the letter case."""
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        probe = self.spark.createDataFrame([], schema)
+        before = self.spark.conf.get("spark.sql.caseSensitive")
+        self.spark.conf.set("spark.sql.caseSensitive", "true")
         try:
-            probe.select([F.expr(e) for e in exprs]).schema
+            self.spark.createDataFrame([], schema).select([F.expr(e) for e in exprs]).schema
         except AnalysisException:
             return False
+        finally:
+            self.spark.conf.set("spark.sql.caseSensitive", before)
         return True
 
     def all_layouts(self) -> dict[str, list[tuple[tuple, bool]]]:
@@ -230,18 +235,25 @@ class FeedImport:
     def layouts(self, feed: Feed) -> list[tuple[tuple, bool]]:
         return self.all_layouts().get(feed.import_name, [])
 
+    def landed(self, feed: Feed) -> bool:
+        """Whether the feed has any landed file, good or bad."""
+        return bool(self.layouts(feed))
+
     def has_layouts(self, feed: Feed) -> bool:
         """Whether any landed file of the feed has a layout its mappings resolve in."""
         return any(ok for _, ok in self.layouts(feed))
 
     def raw_names(self, feed: Feed) -> list[str]:
+        """Column names of the feed's good files; of names that differ in case alone, those that mappings use."""
         names: list[str] = []
         for layout, ok in self.layouts(feed):
             if ok:
                 for n in layout:
                     if n not in names:
                         names.append(n)
-        return names
+        exprs = self.referenced_paths(feed)
+        folded = Counter(n.lower() for n in names)
+        return [n for n in names if folded[n.lower()] == 1 or any(n in e for e in exprs)]
 
     # -- file checks ----------------------------------------------------------
 
@@ -252,7 +264,7 @@ class FeedImport:
             parts = [
                 self._file_status(f).withColumn("import_name", F.lit(f.import_name))
                 for f in self.parse_feeds
-                if not f.whole_line and self.has_layouts(f)
+                if not f.whole_line and self.landed(f)
             ]
             return self._store("status", _union(parts)) if parts else None
 
@@ -266,7 +278,7 @@ class FeedImport:
                 "file_id", "task_id", F.lit(True).alias("ok"), F.lit(None).cast("string").alias("problem")
             )
         status = self.all_status()
-        if status is None or not self.has_layouts(feed):
+        if status is None or not self.landed(feed):
             return self.spark.createDataFrame(
                 [], "file_id bigint, task_id bigint, problem string, header array<string>, width int, ok boolean"
             )

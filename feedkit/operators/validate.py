@@ -201,14 +201,12 @@ def record_failures(imp: FeedImport, target: str) -> DataFrame:
             reasons.append(F.when(offends(v, pattern), F.lit(f"regex:{c.target_column}")))
         reasons.append(F.when(~cast_text(v, c.target_type)[1], F.lit(f"cast:{c.target_column}")))
     for c in lookup_columns(imp, target):
-        parent = lookup_parent(imp, c, True).withColumnRenamed("value", f"__lk_{c.target_column}").withColumn(
-            f"__hit_{c.target_column}", F.lit(True)
+        # Both sides come from the same tables, so every parent column gets a name of its own before the join.
+        parent = lookup_parent(imp, c, True).select(
+            F.col("task_id").alias("__task"), F.col("value").alias("__value"), F.lit(True).alias(f"__hit_{c.target_column}")
         )
-        wide = wide.join(
-            parent,
-            (wide["task_id"] == parent["task_id"]) & (wide[f"`{c.target_column}`"] == parent[f"__lk_{c.target_column}"]),
-            "left",
-        ).drop(parent["task_id"])
+        found = (F.col("task_id") == F.col("__task")) & (F.col(f"`{c.target_column}`") == F.col("__value"))
+        wide = wide.join(parent, found, "left").drop("__task", "__value")
         miss = F.col(f"`{c.target_column}`").isNotNull() & F.col(f"__hit_{c.target_column}").isNull()
         reasons.append(F.when(miss, F.lit(f"lookup:{c.target_column}")))
     arr = F.array_sort(F.array_distinct(F.filter(F.array(*reasons), lambda x: x.isNotNull())))
@@ -223,7 +221,7 @@ def quarantine(imp: FeedImport, targets: list[str] | None = None) -> DataFrame:
 
 def check_constraints(imp: FeedImport, targets: list[str]) -> DataFrame:
     """Not-null, non-blank, key and range violation counts per target."""
-    number = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+    number = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
     parts = []
     for t in targets:
         wide = imp.staged(t)

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedkit.functions.text import only_json
 from feedkit.functions.types import cast_text
 from feedkit.operators import audit, landing, publish, staging, validate
 from feedkit.operators.staging import FeedImport
@@ -124,9 +125,9 @@ JSON_PATHS = {
 
 
 def extract_json_path(spark: SparkSession, data_dir: str, feed: str = "meter_readings") -> DataFrame:
-    """Meter fields read out of JSON-lines text by path expressions."""
+    """Meter fields read out of JSON-lines text by path expressions; a line that isn't one JSON value gives NULLs."""
     imp = importer(spark, data_dir)
-    lines = _feed_lines(imp, feed, pre_import=True)
+    lines = _feed_lines(imp, feed, pre_import=True).withColumn("text", only_json(F.col("text")))
     return lines.select("file_id", "line_no", *[F.get_json_object("text", p).alias(n) for n, p in JSON_PATHS.items()])
 
 
@@ -530,7 +531,7 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
     for t in imp.staged_targets():
         reached.append(imp.routed(t).select("file_id", "record_no"))
     for feed in imp.config.data_feeds():
-        if imp.has_layouts(feed):
+        if imp.landed(feed):
             failed.append(imp.file_status(feed).filter(~F.col("ok")).select("file_id"))
     n_rec = (
         _union(reached).distinct().join(files, "file_id").groupBy("import_name").agg(F.count(F.lit(1)).alias("n_records"))

@@ -7,10 +7,11 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from feedkit.functions.text import clean_value, slice_chars
+from feedkit.functions.text import clean_value, only_json, slice_chars
 from feedkit.functions.types import cast_text, resolve_type
 from feedkit.operators import audit, publish, validate
 from feedkit.operators.staging import FeedImport
+from feedkit.plans import runs
 from feedkit.spec import ColumnMap, Feed, FeedConfig, Route
 
 
@@ -122,3 +123,40 @@ def test_active_tasks_and_due_sources(spark):
     )
     due = {r["import_name"]: r["due_at"] for r in audit.due_sources(feeds, "2026-07-01 00:00:00").collect()}
     assert due == {"a": datetime(2026, 6, 30, 0, 0), "b": datetime(2026, 7, 1, 0, 0)}
+
+
+def test_headers_are_matched_to_the_letter_case(spark):
+    # Made-up files: file 2 heads its key as ID, and file 3 holds both spellings, which no header may.
+    lines = {1: [b"id|kind|flag", b"7|P|A"], 2: [b"ID|kind|flag", b"8|P|A"], 3: [b"id|kind|flag|ID", b"7|P|A|9"]}
+    imp = _small_import(spark, lines, [(1, 10), (2, 11), (3, 12)])
+    status = {r["file_id"]: r["ok"] for r in imp.file_status(imp.config.feeds["f"]).collect()}
+    assert status == {1: True, 2: False, 3: False}
+    assert [(r["task_id"], r["id"]) for r in imp.staged("s.parent").collect()] == [(10, "7")]
+
+
+def test_a_feed_with_bad_headers_only_fails_instead_of_vanishing(spark):
+    imp = _small_import(spark, {1: [b"other|names|here", b"7|P|A"]}, [(1, 10)])
+    assert [r["ok"] for r in imp.file_status(imp.config.feeds["f"]).collect()] == [False]
+    assert [r["status"] for r in runs.task_outcomes(imp).collect()] == ["error: header lacks a mapped field"]
+    assert imp.staged("s.parent").count() == 0
+
+
+def test_quarantined_records_name_their_task_with_and_without_a_lookup_hit(spark):
+    lines = {1: [b"id|kind|flag", b"7|P|A", b"7|C|A", b"x1|C|A", b"8|C|A"]}
+    found = validate.quarantine(_small_import(spark, lines, [(1, 10)])).collect()
+    assert {(r["task_id"], r["record_no"], r["target_table"]): list(r["reasons"]) for r in found} == {
+        (10, 3, "s.child"): ["cast:id", "lookup:id"],
+        (10, 4, "s.child"): ["lookup:id"],
+    }
+
+
+def test_a_final_line_break_is_no_digit(spark):
+    df = spark.createDataFrame([("12\n",), ("12",)], "v string")
+    for declared in ("int4", "numeric(4,1)"):
+        assert [r["ok"] for r in df.select(cast_text(F.col("v"), declared)[1].alias("ok")).collect()] == [False, True]
+
+
+def test_only_whole_json_values_count_as_json(spark):
+    texts = ['{"a": 1}', '{"a": 1} junk', "{'a': 1}", '{"a": 1}}', '{"a"', '{"a": 1}, {"a": 2}', "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "v string").select(only_json(F.col("v")).alias("v"))
+    assert [r["v"] for r in df.collect()] == [texts[0], *[None] * 7]
