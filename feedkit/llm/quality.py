@@ -67,7 +67,7 @@ def random_indexing(texts: list[bytes], reach: int = 2) -> np.ndarray:
     index = (rng.random((VOCABULARY, SIZE)) < 1 / 6) * rng.choice([-1.0, 1.0], (VOCABULARY, SIZE))
     index = index.astype(np.float32)
     vectors = np.zeros((VOCABULARY, SIZE), np.float32)
-    for a, b in chunks(texts):
+    for a, b in chunks(texts, 1 << 18):
         whole, ending, first = word_rows(texts[a:b])
         text = np.repeat(np.arange(b - a), np.diff(first))
         around = np.zeros((len(whole), SIZE), np.float32)

@@ -87,10 +87,12 @@ def telling_words(texts: dict[bytes, int], share: float = 0.5) -> list[bytes]:
     largest excess are left out, such as those of a few near copies.
     """
     held, totals = (Counter(), Counter()), Counter(texts.values())
-    for text, label in texts.items():
+    # Toxic texts come first, so that of the ordinary ones' words only those that matter are counted.
+    for text, label in sorted(texts.items(), key=lambda item: -item[1]):
         data, starts, ends, _ = word_spans([text])
         data = LOWER[data].tobytes()
-        held[label].update({data[i:j].strip(b".,;:!?\"'()#*$%&|<>") for i, j in zip(starts.tolist(), ends.tolist(), strict=True)})
+        words = {data[i:j].strip(b".,;:!?\"'()#*$%&|<>") for i, j in zip(starts.tolist(), ends.tolist(), strict=True)}
+        held[label].update(words if label else words & held[1].keys())
     excess = {w: (n - held[0][w] * totals[1] / max(1, totals[0])) / np.sqrt(n + 1) for w, n in held[1].items() if len(w) > 2}
     most = max(excess.values(), default=0)
     return sorted((w for w, x in excess.items() if x > 1 and x >= share * most), key=lambda w: (excess[w], w))
