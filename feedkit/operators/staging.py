@@ -27,8 +27,8 @@ The staged frame of a target is wide (one text column per target column);
 from __future__ import annotations
 
 import os
+import re
 import uuid
-from collections import Counter
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -36,15 +36,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedkit.functions.text import clean_value, slice_chars
+from feedkit.functions.text import clean_value, only_json, slice_chars
 from feedkit.session import checkpoint_dir
 from feedkit.sources import records as R
 from feedkit.spec import ColumnMap, Feed, FeedConfig, Route
 
-MAX_LAYOUTS = 10_000
 KEY = ["task_id", "file_id", "record_no"]
 _SEP = "\u0001"
-_NULL_NAME = "\u0000"
+# Names in a SQL expression, in back quotes or bare; names of fields by position.
+_NAMES = re.compile(r"`((?:[^`]|``)+)`|(\w+)")
+_POSITION = re.compile(r"c(?:0|[1-9][0-9]{0,8})")
+# A whole line read as JSON, and any reading of it.
+_JSON_READ = re.compile(r"get_json_object\(\s*`?c0`?\s*,", re.IGNORECASE)
+_LINE = re.compile(r"\bc0\b")
 
 
 def column_token(col: ColumnMap, feed: Feed) -> str | None:
@@ -65,14 +69,6 @@ def route_predicate(route: Route) -> Column | None:
     return F.trim(key) == F.lit(route.routing_key)
 
 
-def _layout_key(header: Column) -> Column:
-    return F.array_join(header, _SEP, _NULL_NAME)
-
-
-def _layout_text(names) -> str:
-    return _SEP.join(_NULL_NAME if n is None else n for n in names)
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -185,52 +181,41 @@ class FeedImport:
             self.spark.conf.set("spark.sql.caseSensitive", before)
         return True
 
+    def mapped_names(self, feed: Feed) -> list[str]:
+        """Names that the feed's expressions may read: every word and quoted name in them."""
+        found = {quoted.replace("``", "`") or word for e in self.referenced_paths(feed) for quoted, word in _NAMES.findall(e)}
+        return sorted(found)
+
+    def _names_had(self, feed: Feed) -> Column:
+        """Of the names that the expressions may read, those that a file has."""
+        names = self.mapped_names(feed)
+        if feed.whole_line:
+            return F.array(F.lit("c0"))
+        if feed.has_headers:
+            return F.sort_array(F.array_distinct(F.filter("header", lambda n: n.isin(names))))
+        positions = sorted(int(n[1:]) for n in names if _POSITION.fullmatch(n))
+        had = F.filter(F.array(*map(F.lit, positions)).cast("array<int>"), lambda i: i < F.col("width"))
+        return F.transform(had, lambda i: F.concat(F.lit("c"), i.cast("string")))
+
     def all_layouts(self) -> dict[str, list[tuple[tuple, bool]]]:
-        """Distinct line-1 layouts per feed, with whether the feed's mappings resolve.
+        """Per feed, the sets of mapped names that its files have, with whether the mappings resolve.
 
-        Layouts are headers (headed feeds) or widths (positional feeds).  There
-        are few of them, so they are collected and checked on the driver by
-        analysing the mapped expressions against an empty frame of each layout.
+        Names that no expression reads are left out in Spark, so what reaches
+        the driver depends on the configuration and not on how many different
+        headers have landed.  Each set is checked by analysing the mapped
+        expressions against an empty frame with these columns.
         """
-        if self._layouts is not None:
-            return self._layouts
-        out: dict[str, list] = {f.import_name: [] for f in self.parse_feeds}
-        whole = [f.import_name for f in self.parse_feeds if f.whole_line]
-        heads = self.all_headers()
-        rows = (
-            heads.filter(~F.col("import_name").isin(whole))
-            .select("import_name", "header", "width", R.header_rejected(F.col("header")).alias("rejected"))
-            .unionByName(
-                heads.filter(F.col("import_name").isin(whole))
-                .select("import_name", F.array().cast("array<string>").alias("header"), F.lit(1).alias("width"),
-                        F.lit(False).alias("rejected"))
-            )
-            .distinct()
-            .limit(MAX_LAYOUTS + 1)
-            .collect()
-        )
-        if len(rows) > MAX_LAYOUTS:
-            raise ValueError(f"more than {MAX_LAYOUTS} distinct file layouts")
-        present = {r["import_name"] for r in rows}
-        for f in self.parse_feeds:
-            exprs = self.referenced_paths(f)
-            if f.import_name not in present:
-                continue
-            if f.whole_line:
-                out[f.import_name] = [(("c0",), self._resolves(["c0"], exprs))]
-                continue
-            seen = set()
-            for r in rows:
-                if r["import_name"] != f.import_name:
-                    continue
-                names = tuple(r["header"]) if f.has_headers else tuple(f"c{i}" for i in range(r["width"]))
-                if names in seen:
-                    continue
-                seen.add(names)
-                ok = not (f.has_headers and r["rejected"]) and self._resolves(list(names), exprs)
-                out[f.import_name].append((names, ok))
-        self._layouts = out
-        return out
+        if self._layouts is None:
+            out: dict[str, list] = {f.import_name: [] for f in self.parse_feeds}
+            parts = [
+                self.all_headers().filter(F.col("import_name") == f.import_name).select("import_name", self._names_had(f).alias("names"))
+                for f in self.parse_feeds
+            ]
+            for r in _union(parts).distinct().collect() if parts else []:
+                exprs = self.referenced_paths(self.config.feeds[r["import_name"]])
+                out[r["import_name"]].append((tuple(r["names"]), self._resolves(r["names"], exprs)))
+            self._layouts = out
+        return self._layouts
 
     def layouts(self, feed: Feed) -> list[tuple[tuple, bool]]:
         return self.all_layouts().get(feed.import_name, [])
@@ -244,16 +229,14 @@ class FeedImport:
         return any(ok for _, ok in self.layouts(feed))
 
     def raw_names(self, feed: Feed) -> list[str]:
-        """Column names of the feed's good files; of names that differ in case alone, those that mappings use."""
-        names: list[str] = []
-        for layout, ok in self.layouts(feed):
-            if ok:
-                for n in layout:
-                    if n not in names:
-                        names.append(n)
+        """Columns of the feed's good files that expressions may read."""
+        return sorted({n for layout, ok in self.layouts(feed) if ok for n in layout})
+
+    def line_text(self, feed: Feed, text: Column) -> Column:
+        """A whole line as expressions read it: where all of them read JSON, a line that isn't one JSON value is NULL."""
         exprs = self.referenced_paths(feed)
-        folded = Counter(n.lower() for n in names)
-        return [n for n in names if folded[n.lower()] == 1 or any(n in e for e in exprs)]
+        reads_json = exprs and all(_JSON_READ.search(e) and not _LINE.search(_JSON_READ.sub("", e)) for e in exprs)
+        return only_json(text) if reads_json else text
 
     # -- file checks ----------------------------------------------------------
 
@@ -293,10 +276,9 @@ class FeedImport:
             F.max("open_end").alias("open_end"),
         )
         good = [k for k, ok in self.layouts(feed) if ok]
+        layout_ok = F.array_join(self._names_had(feed), _SEP).isin([_SEP.join(k) for k in good])
         if feed.has_headers:
-            layout_ok = _layout_key(F.col("header")).isin([_layout_text(k) for k in good])
-        else:
-            layout_ok = F.col("width").isin([len(k) for k in good])
+            layout_ok = layout_ok & ~R.header_rejected(F.col("header"))
         problem = (
             F.when(F.col("open_end"), F.lit("unterminated quoted field"))
             .when((F.col("min_fields") != F.col("width")) | (F.col("max_fields") != F.col("width")), F.lit("ragged record"))
@@ -323,7 +305,7 @@ class FeedImport:
         if feed.whole_line:
             joined = recs.join(self.files, "file_id")
             return joined.select(
-                "task_id", "file_id", F.col("rec_idx").alias("record_no"), "first_line_no", F.col("text").alias("c0")
+                "task_id", "file_id", F.col("rec_idx").alias("record_no"), "first_line_no", self.line_text(feed, F.col("text")).alias("c0")
             )
         status = self.file_status(feed).filter("ok").select("file_id", "task_id", "header")
         joined = recs.join(status, "file_id")
@@ -335,7 +317,7 @@ class FeedImport:
                 cols.append(F.when(pos > 0, F.element_at("fields", pos)).alias(n))
         else:
             joined = joined.withColumn("record_no", F.col("rec_idx"))
-            cols = [F.try_element_at("fields", F.lit(i + 1)).alias(n) for i, n in enumerate(self.raw_names(feed))]
+            cols = [F.try_element_at("fields", F.lit(int(n[1:]) + 1)).alias(n) for n in self.raw_names(feed)]
         return joined.select("task_id", "file_id", F.col("record_no").cast("int").alias("record_no"), "first_line_no", *cols)
 
     # -- per target -----------------------------------------------------------

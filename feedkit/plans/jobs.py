@@ -152,7 +152,8 @@ def extract_expression(
 
 
 def _route_lines(imp: FeedImport, feed: str, pre_import: bool) -> DataFrame:
-    lines = _feed_lines(imp, feed, pre_import=pre_import).withColumnRenamed("text", "c0")
+    text = imp.line_text(imp.config.feeds[feed], F.col("text"))
+    lines = _feed_lines(imp, feed, pre_import=pre_import).withColumn("c0", text)
     parts = []
     for route in imp.config.routes_of(feed):
         pred = staging.route_predicate(route)

@@ -51,7 +51,8 @@ def _chunked_running(lines: DataFrame, odd: Column, chunk_lines: int) -> DataFra
     """Record positions of lines from their quote parity, by two-level running sums.
 
     Adds ``rec_idx`` (1-based record of the line, counting every record of the
-    file), ``is_start`` and ``open_after`` (the line ends inside quotes).
+    file), ``is_start``, ``open_after`` (the line ends inside quotes) and
+    ``unclosed`` (the line's record is still inside quotes at the file's end).
     """
     df = lines.withColumn("_odd", odd.cast("long")).withColumn("_chunk", _chunk_of(chunk_lines))
     w = Window.partitionBy("file_id", "_chunk").orderBy("line_no")
@@ -72,7 +73,9 @@ def _chunked_running(lines: DataFrame, odd: Column, chunk_lines: int) -> DataFra
     chunks = chunks.withColumn(
         "_cnt", F.when(F.col("_P") == 0, F.col("_c_even")).otherwise(F.col("_c_n") - F.col("_c_even"))
     ).withColumn("_R", F.coalesce(F.sum("_cnt").over(wc), F.lit(0)))
-    df = df.join(chunks.select("file_id", "_chunk", "_P", "_R"), ["file_id", "_chunk"])
+    whole = Window.partitionBy("file_id")
+    chunks = chunks.withColumn("_last", F.when(F.sum("_c_odd").over(whole) % 2 == 1, F.sum("_cnt").over(whole)).otherwise(0))
+    df = df.join(chunks.select("file_id", "_chunk", "_P", "_R", "_last"), ["file_id", "_chunk"])
     par_before = (F.col("_P") + F.col("_par0")) % 2
     rec_idx = F.col("_R") + F.when(F.col("_P") == 0, F.col("_even_incl")).otherwise(
         F.col("_k") - F.col("_even_incl")
@@ -81,7 +84,8 @@ def _chunked_running(lines: DataFrame, odd: Column, chunk_lines: int) -> DataFra
         df.withColumn("is_start", par_before == 0)
         .withColumn("open_after", ((par_before + F.col("_odd")) % 2) == 1)
         .withColumn("rec_idx", rec_idx.cast("int"))
-        .drop("_odd", "_chunk", "_odd_incl", "_k", "_par0", "_even_incl", "_P", "_R")
+        .withColumn("unclosed", F.col("rec_idx") == F.col("_last"))
+        .drop("_odd", "_chunk", "_odd_incl", "_k", "_par0", "_even_incl", "_P", "_R", "_last")
     )
 
 
@@ -110,7 +114,9 @@ def assemble_records(lines: DataFrame, options: RecordOptions) -> DataFrame:
     """Group decoded lines into records.
 
     Returns ``file_id, rec_idx, first_line_no, n_lines, text, open_end``;
-    ``open_end`` marks a record left inside quotes at the end of its file.
+    ``open_end`` marks a record left inside quotes at the end of its file.  Such
+    a record may span the rest of a large file, so it stands for its first line
+    alone; its file fails anyway.
     """
     if not options.quoted:
         if options.numbered_by_line:
@@ -141,22 +147,21 @@ def assemble_records(lines: DataFrame, options: RecordOptions) -> DataFrame:
         )
         q = q.join(quoted_files, "file_id", "left_semi")
     pos = _chunked_running(q, F.col("_q") % 2, options.chunk_lines)
-    single = pos.filter(F.col("is_start") & ~F.col("open_after")).select(
+    single = pos.filter(F.col("is_start") & (~F.col("open_after") | F.col("unclosed"))).select(
         "file_id",
         "rec_idx",
         F.col("line_no").alias("first_line_no"),
         F.lit(1).alias("n_lines"),
         "text",
-        F.lit(False).alias("open_end"),
+        F.col("unclosed").alias("open_end"),
     )
     multi = (
-        pos.filter(~F.col("is_start") | F.col("open_after"))
+        pos.filter((~F.col("is_start") | F.col("open_after")) & ~F.col("unclosed"))
         .groupBy("file_id", "rec_idx")
         .agg(
             F.min("line_no").alias("first_line_no"),
             F.count(F.lit(1)).alias("n_lines"),
             F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_parts"),
-            F.max_by("open_after", "line_no").alias("open_end"),
         )
         .select(
             "file_id",
@@ -164,7 +169,7 @@ def assemble_records(lines: DataFrame, options: RecordOptions) -> DataFrame:
             "first_line_no",
             F.col("n_lines").cast("int").alias("n_lines"),
             F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("text"),
-            "open_end",
+            F.lit(False).alias("open_end"),
         )
     )
     out = single.unionByName(multi)

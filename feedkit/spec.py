@@ -2,8 +2,7 @@
 
 Specs are small configuration tables (a few rows per feed and target).  They
 are read once on the driver and turned into Spark ``Column`` expressions, so
-all data work stays inside Spark.  Loading refuses configuration tables above
-``MAX_CONFIG_ROWS`` rows, which keeps that driver-side read bounded.
+all data work stays inside Spark.
 """
 
 from __future__ import annotations
@@ -14,8 +13,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-MAX_CONFIG_ROWS = 100_000
-
 # The default delimiter (BEL, U+0007) never occurs in text, so every line is
 # one field named c0; fixed-width and JSON-lines feeds rely on it.
 WHOLE_LINE_DELIMITER = "\x07"
@@ -154,12 +151,9 @@ class FeedConfig:
         return self.rules.get(name) if name else None
 
 
-def _rows(df: DataFrame, what: str) -> list[dict]:
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{what} holds more than {MAX_CONFIG_ROWS} rows; it is not a configuration table")
+def _rows(df: DataFrame) -> list[dict]:
     seen, out = set(), []
-    for row in rows:
+    for row in df.collect():
         d = row.asDict()
         key = tuple(sorted((k, repr(v)) for k, v in d.items()))
         if key not in seen:
@@ -176,19 +170,19 @@ def _pick(d: dict, cls) -> dict:
 def load_config(sources: DataFrame, routes: DataFrame, columns: DataFrame, rules: DataFrame | None = None) -> FeedConfig:
     """Read the four configuration tables into a FeedConfig."""
     feeds = {}
-    for d in _rows(sources, "feed_sources"):
+    for d in _rows(sources):
         if d.get("csv_delimiter") is None:
             d["csv_delimiter"] = WHOLE_LINE_DELIMITER
         d["delimiter"] = d.pop("csv_delimiter")
         feeds[d["import_name"]] = Feed(**_pick(d, Feed))
     route_list, seen_targets = [], set()
-    for d in _rows(routes, "feed_routes"):
+    for d in _rows(routes):
         if d["target_table"] in seen_targets:
             continue
         seen_targets.add(d["target_table"])
         route_list.append(Route(**_pick(d, Route)))
     col_list, seen_cols = [], set()
-    for d in _rows(columns, "column_maps"):
+    for d in _rows(columns):
         key = (d["target_table"], d["target_column"])
         if key in seen_cols:
             continue
@@ -196,7 +190,7 @@ def load_config(sources: DataFrame, routes: DataFrame, columns: DataFrame, rules
         col_list.append(ColumnMap(**_pick(d, ColumnMap)))
     rule_map = {}
     if rules is not None:
-        for d in _rows(rules, "regex_rules"):
+        for d in _rows(rules):
             rule_map[d["rgx_check_name"]] = d.get("check_expression")
     return FeedConfig(
         feeds=feeds,

@@ -58,7 +58,16 @@ def test_unterminated_quote_marks_open_end(spark):
     df = _lines(spark, {1: [b"a|b", b'c|"d', b"e"]}).withColumn("text", F.col("raw").cast("string")).drop("raw")
     rows = R.assemble_records(df, R.RecordOptions(quoted=True, chunk_lines=1)).orderBy("rec_idx").collect()
     assert [r["open_end"] for r in rows] == [False, True]
-    assert rows[1]["text"] == 'c|"d\ne'
+    assert rows[1]["text"] == 'c|"d'
+
+
+def test_unterminated_quote_gathers_no_text(spark):
+    # Made-up file: a stray quote in its second line, then many plain lines.
+    df = _lines(spark, {1: [b"a|b", b'c|"d'] + [b"e|f"] * 5000, 2: [b'a|"b', b'c"|d']})
+    df = df.withColumn("text", F.col("raw").cast("string")).drop("raw")
+    for chunk in (7, 1 << 20):
+        rows = R.assemble_records(df, R.RecordOptions(numbered_by_line=True, chunk_lines=chunk)).orderBy("file_id", "rec_idx").collect()
+        assert [(r["file_id"], r["text"], r["open_end"]) for r in rows] == [(1, "a|b", False), (1, 'c|"d', True), (2, 'a|"b\nc"|d', False)]
 
 
 def test_decoded_lines_crlf_bom_and_drops(spark):
