@@ -93,12 +93,6 @@ def recreate_generations(imp: FeedImport, target: str) -> DataFrame:
     return recs.join(F.broadcast(gens), "task_id")
 
 
-def text_generations(imp: FeedImport, target: str) -> DataFrame:
-    """Recreate generations for an all-text target (no load can fail a cast)."""
-    gens = last_two(feed_tasks(imp, target))
-    return imp.staged(target).join(F.broadcast(gens), "task_id")
-
-
 def latest_per_key(imp: FeedImport, targets: list[str], keys: list[str], task_log: DataFrame, value_cols: list[str]) -> DataFrame:
     """One current row per key over passing tasks of several targets.
 
@@ -118,25 +112,25 @@ def latest_per_key(imp: FeedImport, targets: list[str], keys: list[str], task_lo
     return best.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in value_cols], F.col("_w.task_id").alias("task_id"))
 
 
-def pending_fill(imp: FeedImport, ledger: DataFrame, step: str, pattern: str) -> tuple[DataFrame, DataFrame]:
+def pending_fill(imp: FeedImport, ledger: DataFrame, step: str, pattern: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Run queued steps matching ``step`` and a LIKE ``pattern``.
 
     Returns ``(ledger_after, appended_rows)``: the ledger with one row per
-    distinct (task_id, step, target) and the typed rows each newly completed
-    step appends to its target.  A step whose task fails its casts stays
+    distinct (task_id, step, target) and, by target, the typed rows that the
+    newly completed steps append to it.  A step whose task fails its casts stays
     open, and a completed step is never run again.
     """
     steps = ledger.groupBy("task_id", "step", "target").agg(F.max(F.col("completed").cast("int")).alias("_done"))
     steps = steps.withColumn("_done", F.col("_done") == 1)
     todo = steps.filter((F.col("step") == step) & F.col("target").like(pattern) & ~F.col("_done"))
-    verdicts, appended = [], []
+    verdicts, appended = [], {}
     for t in imp.staged_targets():
         if not _like(t, pattern):
             continue
         v = task_verdicts(imp, t).filter("passed").select("task_id", F.lit(t).alias("target"))
         verdicts.append(v)
         run = todo.filter(F.col("target") == t).select("task_id")
-        appended.append(passing_records(imp, t).join(run, "task_id", "left_semi").withColumn("target_table", F.lit(t)))
+        appended[t] = passing_records(imp, t).join(run, "task_id", "left_semi")
     if verdicts:
         ok = reduce(lambda a, b: a.unionByName(b), verdicts).withColumn("_now", F.lit(True))
         after = steps.join(ok, ["task_id", "target"], "left").select(

@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from feedkit.functions.text import only_json
 from feedkit.functions.types import cast_text
@@ -20,6 +21,7 @@ from feedkit.operators import audit, landing, publish, staging, validate
 from feedkit.operators.staging import FeedImport
 from feedkit.plans import runs
 from feedkit.session import apply_settings, checkpoint_dir
+from feedkit.sinks import Slices, TableStore, append_tasks_by_name
 from feedkit.sources import records as R
 from feedkit.sources.landing import LandingZone
 
@@ -43,9 +45,25 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 # -- import and staging -------------------------------------------------------
 
 
+def _run_folder(spark: SparkSession, what: str) -> str:
+    return f"{checkpoint_dir(spark).rstrip('/')}/feedkit-{what}-{uuid.uuid4().hex[:10]}"
+
+
 def import_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed file parsed, routed, sliced and cleaned: one row per staged value."""
-    return importer(spark, data_dir).staged_long()
+    """Every landed file parsed, routed, sliced and cleaned: one row per staged value.
+
+    The import is stored as a run, with its reports, queued publish steps and
+    each task's outcome; the result reads the stored values back.
+    """
+    imp = importer(spark, data_dir)
+    run = runs.run_import(imp, _run_folder(spark, "run"), TableStore.for_run(spark))
+    return runs.staged_values(imp, run)
+
+
+def import_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each task's import left for review: status, staged and reported rows, queued publish steps per target."""
+    imp = importer(spark, data_dir)
+    return runs.run_review(imp, runs.run_import(imp, _run_folder(spark, "run"), TableStore.for_run(spark)))
 
 
 def office_vacancy_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,14 +205,16 @@ def cast_types(spark: SparkSession, data_dir: str, target: str = "energy.reading
 
 
 def stage_task(spark: SparkSession, data_dir: str, target: str = "market.office_a") -> DataFrame:
-    """Staged records of a target stored per target and task, then read back."""
-    from feedkit import sinks
-
+    """Staged records of a target stored per task, next to the raw records they come from, then read back."""
     imp = importer(spark, data_dir)
-    staged = imp.staged(target)
-    path = sinks.stage_location(spark, target)
-    sinks.stage_task(staged, path)
-    return sinks.read_staged(spark, path).select(*staged.columns)
+    root = _run_folder(spark, "stage")
+    feed = imp.config.feed_of_target(target)
+    tasks = imp.file_status(feed)
+    raw = imp.records(feed).join(imp.files, "file_id").select("task_id", "file_id", "rec_idx", "first_line_no", "text")
+    Slices(spark, f"{root}/raw/{feed.import_name}").replace(raw, tasks)
+    staged = Slices(spark, f"{root}/staged/{target}")
+    staged.replace(imp.staged(target), tasks)
+    return staged.read().select(*imp.staged(target).columns)
 
 
 # -- validation ---------------------------------------------------------------
@@ -238,11 +258,9 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict per task and target; only the pairs that pass are written to their targets."""
-    from feedkit import sinks
-
     imp = importer(spark, data_dir)
     verdicts = validate.quality_gate_targets(imp)
-    store = sinks.TableStore.for_run(spark)
+    store = TableStore.for_run(spark)
     stored = store.name("feedkit.publish_verdicts")
     store.ensure_namespace("feedkit.publish_verdicts")
     verdicts.write.format("parquet").saveAsTable(stored)
@@ -256,10 +274,8 @@ def quality_gate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records failing a check, with the checks they fail, written to a quarantine table."""
-    from feedkit import sinks
-
     q = validate.quarantine(importer(spark, data_dir))
-    store = sinks.TableStore.for_run(spark)
+    store = TableStore.for_run(spark)
     store.append(q, "quarantine.records")
     return store.read("quarantine.records")
 
@@ -289,18 +305,18 @@ def approx_line_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def _readings(imp: FeedImport, target: str = "energy.readings") -> DataFrame:
+def readings(imp: FeedImport, target: str = "energy.readings") -> DataFrame:
     return publish.typed(imp, target).filter(F.col("meter").isNotNull() & F.col("ts").isNotNull())
 
 
 def approx_daily_distinct_meters(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = _readings(importer(spark, data_dir))
+    r = readings(importer(spark, data_dir))
     return r.groupBy(F.to_date("ts").alias("day")).agg(F.approx_count_distinct("meter", 0.01).cast("long").alias("approx_meters"))
 
 
 def meter_daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact consumption per meter and UTC day from typed readings."""
-    r = _readings(importer(spark, data_dir)).filter(F.col("kwh").isNotNull())
+    r = readings(importer(spark, data_dir)).filter(F.col("kwh").isNotNull())
     return r.groupBy("meter", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_readings"), F.sum("kwh").cast("decimal(20,3)").alias("total_kwh")
     )
@@ -357,64 +373,53 @@ def set_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_reports(spark: SparkSession, data_dir: str, import_name: str = "parcel_registry", target_like: str = "registry.%") -> DataFrame:
     """Regex and filtered lookup reports for one source's tasks and matching targets.
 
-    The reports are stored partitioned by target and task (the index), and a
-    refresh overwrites only the partitions it recomputes.
+    The reports are stored by target and task; a refresh replaces those in its
+    scope, also where nothing offends any more, and leaves the others.
     """
     imp = importer(spark, data_dir)
     targets = [t for t in imp.staged_targets() if imp.config.route_of(t).import_name == import_name and publish._like(t, target_like)]
-    report = validate.validation_report(imp, targets)
-    path = f"{checkpoint_dir(spark).rstrip('/')}/feedkit-reports-{uuid.uuid4().hex[:10]}"
-    (
-        report.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("target_table", "task_id")
-        .parquet(path)
-    )
-    stored = spark.read.parquet(path)
-    return stored.select(F.col("task_id").cast("long"), "target_table", "target_column", "check", "value", "n_rows")
+    stored = Slices(spark, _run_folder(spark, "reports"), ("task_id", "target_table"))
+    scope = runs.task_targets(imp, runs.task_outcomes(imp)).where(F.col("target_table").isin(targets))
+    stored.replace(validate.validation_report(imp, targets), scope)
+    return stored.read().select("task_id", "target_table", "target_column", "check", "value", "n_rows")
 
 
 # -- publishing ---------------------------------------------------------------
 
 
-def _recreate_and_read(spark: SparkSession, loads: DataFrame, target: str, tasks: list[int]) -> DataFrame:
-    """Recreate ``target`` from each task's load in turn; return current and backup rows."""
-    from feedkit import sinks
+def _recreate_in_turn(spark: SparkSession, loads: DataFrame, tasks: DataFrame, target: str) -> DataFrame:
+    """Recreate ``target`` from each task's load in turn; return current and backup rows.
 
-    store = sinks.TableStore.for_run(spark)
-    for t in sorted(tasks):
-        store.recreate(loads.filter(F.col("task_id") == t), target)
-    parts = [store.read(target).withColumn("generation", F.lit("current"))] if store.exists(target) else []
-    backup = store.read_backup(target)
-    if backup is not None:
-        parts.append(backup.withColumn("generation", F.lit("backup")))
-    if not parts:
-        return loads.limit(0).withColumn("generation", F.lit(None).cast("string"))
-    return _union(parts)
+    The loads are written by task first, so that each recreate reads its own task only.
+    """
+    path = _run_folder(spark, "loads")
+    loads.withColumn("load", F.col("task_id")).write.partitionBy("load").parquet(path)
+    stored = spark.read.schema(StructType([*loads.schema, StructField("load", LongType())])).parquet(path)
+    store = TableStore.for_run(spark)
+    for task in tasks.select("task_id").distinct().orderBy("task_id").toLocalIterator():
+        store.recreate(stored.where(F.col("load") == task["task_id"]).drop("load"), target)
+    generations = {"current": store.read(target) if store.exists(target) else None, "backup": store.read_backup(target)}
+    parts = [rows.withColumn("generation", F.lit(name)) for name, rows in generations.items() if rows is not None]
+    return _union(parts or [loads.limit(0).withColumn("generation", F.lit(""))]).select("generation", *loads.columns)
 
 
 def publish_recreate(spark: SparkSession, data_dir: str, target: str = "market.office_a") -> DataFrame:
     """Recreate a target from each task in turn, keeping the previous load as backup.
 
-    A task whose values do not all cast changes nothing.  Each recreate drops
-    the older backup, so of the passing tasks only the last two leave rows;
-    those two recreates are run, older first.
+    A task whose values do not all cast changes nothing.
     """
     imp = importer(spark, data_dir)
     cols = [c.target_column for c in imp.config.columns_of(target)]
-    tasks = [r["task_id"] for r in publish.last_two(publish.task_verdicts(imp, target).filter("passed")).collect()]
-    out = _recreate_and_read(spark, publish.passing_records(imp, target).select("task_id", *cols), target, tasks)
-    return out.select("generation", "task_id", *cols)
+    tasks = publish.task_verdicts(imp, target).filter("passed")
+    return _recreate_in_turn(spark, publish.passing_records(imp, target).select("task_id", *cols), tasks, target)
 
 
 def publish_append(spark: SparkSession, data_dir: str, target: str = "registry.parcels") -> DataFrame:
     """Append every passing task by column name to an initially empty target, then read it."""
-    from feedkit import sinks
-
     imp = importer(spark, data_dir)
     cols = [c.target_column for c in imp.config.columns_of(target)]
     loads = publish.passing_records(imp, target).select("task_id", *cols)
-    store = sinks.TableStore.for_run(spark)
+    store = TableStore.for_run(spark)
     store.ensure_namespace(target)
     loads.limit(0).write.format("parquet").saveAsTable(store.name(target))
     store.append(loads, target)
@@ -425,17 +430,13 @@ def write_recreate(spark: SparkSession, data_dir: str, target: str = "tariffs.pr
     """Recreate an all-text target from each parsed task in turn (one backup kept)."""
     imp = importer(spark, data_dir)
     cols = [c.target_column for c in imp.config.columns_of(target)]
-    tasks = [r["task_id"] for r in publish.last_two(publish.feed_tasks(imp, target)).collect()]
-    out = _recreate_and_read(spark, imp.staged(target).select("task_id", *cols), target, tasks)
-    return out.select("generation", "task_id", *cols)
+    return _recreate_in_turn(spark, imp.staged(target).select("task_id", *cols), publish.feed_tasks(imp, target), target)
 
 
 def write_append(spark: SparkSession, data_dir: str, target: str = "tariffs.prices") -> DataFrame:
     """Loads appended by column name into a table with its own column order."""
-    from feedkit import sinks
-
     imp = importer(spark, data_dir)
-    store = sinks.TableStore.for_run(spark)
+    store = TableStore.for_run(spark)
     table = store.name(target)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
     spark.sql(
@@ -443,21 +444,18 @@ def write_append(spark: SparkSession, data_dir: str, target: str = "tariffs.pric
         f"tariff_code string, loaded_note string) USING parquet"
     )
     staged = imp.staged(target).drop("file_id", "record_no")
-    sinks.append_tasks_by_name(staged, table)
+    append_tasks_by_name(staged, table)
     return spark.table(table)
 
 
 def publish_task_overwrite(spark: SparkSession, data_dir: str, target: str = "tariffs.prices") -> DataFrame:
     """Each task's slice replaced on publish; publishing every task twice equals once."""
-    from feedkit import sinks
-
     imp = importer(spark, data_dir)
     cols = [c.target_column for c in imp.config.columns_of(target)]
-    staged = imp.staged(target).select("task_id", *cols)
-    path = sinks.stage_location(spark, target)
-    sinks.overwrite_task_slices(staged, path)
-    sinks.overwrite_task_slices(staged, path)
-    return sinks.read_staged(spark, path).select("task_id", *cols)
+    published = Slices(spark, f"{_run_folder(spark, 'publish')}/{target}")
+    for _ in range(2):
+        published.replace(imp.staged(target).select("task_id", *cols), publish.feed_tasks(imp, target))
+    return published.read().select("task_id", *cols)
 
 
 def publish_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -469,33 +467,11 @@ def publish_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_pending(spark: SparkSession, data_dir: str, step: str = "fill_table", target_like: str = "registry.%") -> DataFrame:
-    """Run queued steps matching ``step`` and a LIKE pattern, once.
-
-    Rows of each newly completed step are appended to its target first; then
-    completion rows are appended to the ledger (never updated in place).  The
-    result folds the ledger to one row per (task_id, step, target).
-    """
-    from feedkit import sinks
-
+    """Run queued steps matching ``step`` and a LIKE pattern on a copy of the ledger, and return the ledger afterwards."""
     z = zone(spark, data_dir)
-    imp = staging.from_landing(z)
-    store = sinks.TableStore.for_run(spark)
-    ledger_root = f"{checkpoint_dir(spark).rstrip('/')}/feedkit-ledger-{uuid.uuid4().hex[:10]}"
-    z.step_ledger.write.parquet(f"{ledger_root}/queued")
-    ledger = spark.read.parquet(f"{ledger_root}/queued")
-    after, appended = publish.pending_fill(imp, ledger, step, target_like)
-    for rows in appended:
-        target = rows.select("target_table").limit(1).collect()
-        if target:
-            store.append(rows.drop("target_table"), target[0]["target_table"])
-    before = ledger.groupBy("task_id", "step", "target").agg(F.max(F.col("completed").cast("int")).alias("_was"))
-    names = ledger.select("task_id", "import_name").dropDuplicates(["task_id"])
-    newly = after.join(before, ["task_id", "step", "target"]).filter(F.col("completed") & (F.col("_was") == 0))
-    newly.join(names, "task_id").select("task_id", "import_name", "step", "target", "completed").write.parquet(
-        f"{ledger_root}/completions"
-    )
-    final = ledger.unionByName(spark.read.parquet(f"{ledger_root}/completions"))
-    return final.groupBy("task_id", "step", "target").agg(F.max(F.col("completed").cast("int")).cast("boolean").alias("completed"))
+    ledger = f"{_run_folder(spark, 'ledger')}/steps"
+    z.step_ledger.write.parquet(ledger)
+    return runs.publish_queued(staging.from_landing(z), ledger, TableStore.for_run(spark), step, target_like)
 
 
 def write_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -523,7 +499,7 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
     )
     files = window.select("file_id", "task_id", "import_name")
     imp = FeedImport(spark, z.config, z.raw_lines.join(files.select("file_id"), "file_id", "left_semi"), files)
-    run = runs.run_import(imp, f"{checkpoint_dir(spark).rstrip('/')}/feedkit-refresh-{uuid.uuid4().hex[:10]}")
+    run = runs.run_import(imp, _run_folder(spark, "refresh"))
     stamped = z.feed_sources.join(due.select("import_name", F.lit(True).alias("_due")), "import_name", "left").withColumn(
         "last_update", F.when(F.col("_due"), F.to_date(F.lit(as_of))).otherwise(F.col("last_update"))
     ).drop("_due")

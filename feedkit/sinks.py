@@ -5,20 +5,18 @@ Tables are catalog tables named ``schema.table`` like the targets.  A
 tables.  Recreate writes the new table fully under a side name before the
 renames, so a failed write leaves the current table and its backup as they
 were.  A store drops only tables it wrote itself in the same run.  Appends
-match columns by name and fill the table's extra columns with NULL.  Per-task
-slices use dynamic partition overwrite, so publishing a task again replaces
-exactly that task's rows.
+match columns by name and fill the table's extra columns with NULL.  ``Slices``
+keeps rows per task, so that publishing a task again replaces exactly its rows.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedkit.session import checkpoint_dir
-
 
 def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
@@ -117,29 +115,43 @@ def append_tasks_by_name(staged: DataFrame, table: str, tasks: list[int] | None
     append_by_name(load.drop("task_id"), table)
 
 
-def stage_location(spark: SparkSession, target: str) -> str:
-    """A fresh folder for one target's staged tasks, in the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/feedkit-stage-{uuid.uuid4().hex[:12]}/{target}"
-
-
-def overwrite_task_slices(df: DataFrame, path: str, task_col: str = "task_id") -> None:
-    """Write ``df`` partitioned by task, replacing only the tasks it holds."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(task_col)
-        .parquet(path)
-    )
+class Slices:
+    """Rows stored per task (or per other keys) in one folder; storing a task again replaces its rows.
 
+    Rows go to a folder of their own load first; then a commit names every key
+    that the load covers.  A key's latest commit tells which load holds its
+    rows.  So a load that fails midway changes nothing, a retry counts once,
+    and a task that has no rows any more keeps none of its old ones.
+    """
 
-def stage_task(staged: DataFrame, path: str) -> None:
-    """Store staged records per task; restaging a task replaces only that task."""
-    overwrite_task_slices(staged, path)
-
-
-def read_staged(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.withColumn("task_id", F.col("task_id").cast("bigint"))
+    def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...] = ("task_id",)):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.path}/commits")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def replace(self, rows: DataFrame, covered: DataFrame) -> None:
+        """Make ``rows`` all that is stored for the keys in ``covered``; other keys keep theirs."""
+        load = f"load-{uuid.uuid4().hex}"
+        covered = covered.select(*self.keys).distinct()
+        rows.join(covered, self.keys, "left_semi").sortWithinPartitions(*self.keys).write.parquet(f"{self.path}/rows/load={load}")
+        before = self._commits()
+        turn = 1 if before is None else (before.agg(F.max("turn")).first()[0] or 0) + 1
+        covered.select(*self.keys, F.lit(load).alias("load"), F.lit(turn).cast("long").alias("turn")).write.mode("append").parquet(
+            f"{self.path}/commits"
+        )
+
+    def read(self) -> DataFrame:
+        """The current rows of every key."""
+        latest = self.spark.read.parquet(f"{self.path}/commits").groupBy(*self.keys).agg(F.max_by("load", "turn").alias("load"))
+        return self.spark.read.parquet(f"{self.path}/rows").join(latest, [*self.keys, "load"], "left_semi").drop("load")
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", properties: dict | None = None,
