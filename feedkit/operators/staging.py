@@ -26,7 +26,6 @@ The staged frame of a target is wide (one text column per target column);
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
 from functools import reduce
@@ -39,6 +38,7 @@ from pyspark.sql import types as T
 from feedkit.functions.text import clean_value, only_json, slice_chars
 from feedkit.session import checkpoint_dir
 from feedkit.sources import records as R
+from feedkit.sources import storage
 from feedkit.spec import ColumnMap, Feed, FeedConfig, Route
 
 KEY = ["task_id", "file_id", "record_no"]
@@ -111,6 +111,12 @@ class FeedImport:
         writer.parquet(path)
         return self.spark.read.parquet(path)
 
+    def discard(self) -> None:
+        """Remove the staged tables that this import wrote; its frames can't be read afterwards."""
+        if self._root is not None:
+            storage.remove_own(self.spark, self._root)
+        self._root, self._layouts, self._memo = None, None, {}
+
     @property
     def parse_feeds(self) -> list[Feed]:
         """Configured feeds that have routes."""
@@ -389,36 +395,19 @@ class FeedImport:
         return self.parse_feeds
 
 
-def _fingerprint(root: str, names: tuple[str, ...]) -> tuple:
-    """Sizes and modification times of a landing zone's table files (local paths only)."""
-    out = []
-    for n in names:
-        base = f"{root}/{n}.parquet"
-        p = base if os.path.exists(base) else f"{root}/{n}"
-        try:
-            entries = sorted(os.path.join(p, e) for e in os.listdir(p)) if os.path.isdir(p) else [p]
-            out.append(tuple((e, os.stat(e).st_size, os.stat(e).st_mtime_ns) for e in entries))
-        except OSError:
-            return ()
-    return tuple(out)
-
-
 _IMPORTS: dict[tuple, FeedImport] = {}
 _ZONE_TABLES = ("raw_lines", "landed_files", "feed_sources", "feed_routes", "column_maps", "regex_rules")
 
 
-def from_landing(zone, *, reuse: bool = True) -> FeedImport:
+def from_landing(zone) -> FeedImport:
     """A FeedImport over a LandingZone's raw lines and landed files.
 
     Within one Spark application an unchanged landing zone is imported once and
-    later jobs reuse its staged tables.  The zone's table files (sizes and
-    modification times) are part of the key, so new landings import again.
+    later jobs reuse its staged tables.  The state of the zone's table files is
+    part of the key, so new landings import again.
     """
-    fp = _fingerprint(zone.root, _ZONE_TABLES) if reuse else ()
-    key = (zone.spark.sparkContext.applicationId, zone.root, fp)
-    if reuse and fp and key in _IMPORTS:
-        return _IMPORTS[key]
-    imp = FeedImport(zone.spark, zone.config, zone.raw_lines, zone.landed_files)
-    if reuse and fp:
-        _IMPORTS[key] = imp
-    return imp
+    state = tuple(storage.state(zone.spark, zone.path(name)) for name in _ZONE_TABLES)
+    key = (zone.spark.sparkContext.applicationId, zone.root, state)
+    if key not in _IMPORTS:
+        _IMPORTS[key] = FeedImport(zone.spark, zone.config, zone.raw_lines, zone.landed_files)
+    return _IMPORTS[key]

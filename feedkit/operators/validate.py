@@ -22,6 +22,7 @@ from feedkit.operators.staging import KEY, FeedImport
 from feedkit.spec import ColumnMap
 
 REPORT_COLUMNS = ["task_id", "target_table", "target_column", "value", "n_rows"]
+QUARANTINE_SCHEMA = "task_id bigint, file_id bigint, record_no int, target_table string, reasons array<string>"
 
 
 def _union(frames: list[DataFrame]) -> DataFrame | None:
@@ -189,8 +190,8 @@ def quality_gate_targets(imp: FeedImport) -> DataFrame:
     )
 
 
-def record_failures(imp: FeedImport, target: str) -> DataFrame:
-    """Per staged record of a target: the sorted, distinct names of failed checks."""
+def checked_records(imp: FeedImport, target: str) -> DataFrame:
+    """Staged records of a target with ``reasons``: the sorted, distinct names of the checks that each fails."""
     cols = imp.config.columns_of(target)
     wide = imp.staged(target)
     reasons = []
@@ -210,13 +211,22 @@ def record_failures(imp: FeedImport, target: str) -> DataFrame:
         miss = F.col(f"`{c.target_column}`").isNotNull() & F.col(f"__hit_{c.target_column}").isNull()
         reasons.append(F.when(miss, F.lit(f"lookup:{c.target_column}")))
     arr = F.array_sort(F.array_distinct(F.filter(F.array(*reasons), lambda x: x.isNotNull())))
-    return wide.select("task_id", "file_id", "record_no", F.lit(target).alias("target_table"), arr.alias("reasons"))
+    return wide.select(*KEY, *[f"`{c.target_column}`" for c in cols], arr.alias("reasons"))
 
 
 def quarantine(imp: FeedImport, targets: list[str] | None = None) -> DataFrame:
     """Staged records with at least one failed check, and the checks they fail."""
-    parts = [record_failures(imp, t).filter(F.size("reasons") > 0) for t in imp.staged_targets(targets)]
-    return _union(parts)
+    parts = [
+        checked_records(imp, t).filter(F.size("reasons") > 0).select(*KEY, F.lit(t).alias("target_table"), "reasons")
+        for t in imp.staged_targets(targets)
+    ]
+    return _union(parts) or imp.spark.createDataFrame([], QUARANTINE_SCHEMA)
+
+
+def clean_records(imp: FeedImport, target: str) -> DataFrame:
+    """Records of a target that pass every check, with typed values: what the quarantine leaves for publishing."""
+    typed = [cast_text(F.col(c.target_column), c.target_type)[0].alias(c.target_column) for c in imp.config.columns_of(target)]
+    return checked_records(imp, target).filter(F.size("reasons") == 0).select(*KEY, *typed)
 
 
 def check_constraints(imp: FeedImport, targets: list[str]) -> DataFrame:

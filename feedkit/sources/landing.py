@@ -6,11 +6,11 @@ accessor returns a lazy DataFrame, so projections and filters reach the scan.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedkit.sources import storage
 from feedkit.spec import FeedConfig, load_config
 
 
@@ -21,11 +21,13 @@ class LandingZone:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def path(self, name: str) -> str:
+        """The table's file or folder, named with or without ``.parquet``."""
+        path = f"{self.root}/{name}"
+        return f"{path}.parquet" if storage.exists(self.spark, f"{path}.parquet") else path
+
     def table(self, name: str) -> DataFrame:
-        path = f"{self.root}/{name}.parquet"
-        if not os.path.exists(path) and os.path.exists(f"{self.root}/{name}"):
-            path = f"{self.root}/{name}"
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(self.path(name))
 
     @property
     def raw_lines(self) -> DataFrame:
