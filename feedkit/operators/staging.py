@@ -117,6 +117,19 @@ class FeedImport:
             storage.remove_own(self.spark, self._root)
         self._root, self._layouts, self._memo = None, None, {}
 
+    def under(self, config: FeedConfig) -> FeedImport:
+        """The same files imported under other routes and column maps; unless a feed itself differs, nothing is parsed again."""
+        other = FeedImport(self.spark, config, self.lines, self.files, materialize=self.materialize)
+        if config.data_feeds() == self.config.data_feeds():
+            other._memo = {("headers",): self.all_headers(), ("records",): self.all_records()}
+        return other
+
+    def with_staged(self, staged: dict[str, DataFrame]) -> FeedImport:
+        """This import with other staged frames for some targets, such as corrected ones."""
+        other = self.under(self.config)
+        other._memo |= {("staged", target, True, False): rows for target, rows in staged.items()}
+        return other
+
     @property
     def parse_feeds(self) -> list[Feed]:
         """Configured feeds that have routes."""

@@ -170,11 +170,12 @@ def quality_gate(imp: FeedImport) -> DataFrame:
     )
 
 
-def quality_gate_targets(imp: FeedImport) -> DataFrame:
-    """Per task and target: report rows, cast errors and a published/error verdict."""
-    pairs = staged_pairs(imp)
-    reports = validation_report(imp).groupBy("task_id", "target_table").agg(F.count(F.lit(1)).alias("n_report_rows"))
-    casts = _union([cast_errors(imp, t) for t in imp.staged_targets()])
+def quality_gate_targets(imp: FeedImport, targets: list[str] | None = None, reports: DataFrame | None = None) -> DataFrame:
+    """Per task and target: report rows, cast errors and a published/error verdict; stored ``reports`` save computing them."""
+    pairs = staged_pairs(imp, targets)
+    reports = validation_report(imp, targets) if reports is None else reports
+    reports = reports.groupBy("task_id", "target_table").agg(F.count(F.lit(1)).alias("n_report_rows"))
+    casts = _union([cast_errors(imp, t) for t in imp.staged_targets(targets)])
     nr = F.coalesce(F.col("n_report_rows"), F.lit(0)).cast("long")
     nc = F.coalesce(F.col("n_cast_errors"), F.lit(0)).cast("long")
     return (

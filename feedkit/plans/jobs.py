@@ -45,6 +45,13 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 # -- import and staging -------------------------------------------------------
 
 
+def _import_of(z: LandingZone, chosen: DataFrame) -> FeedImport:
+    """The import of some landed files only."""
+    chosen = chosen.select("file_id").distinct()
+    files = z.landed_files.join(chosen, "file_id", "left_semi")
+    return FeedImport(z.spark, z.config, z.raw_lines.join(chosen, "file_id", "left_semi"), files)
+
+
 def _run_folder(spark: SparkSession, what: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/feedkit-{what}-{uuid.uuid4().hex[:10]}"
 
@@ -273,10 +280,12 @@ def quality_gate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records failing a check, with the checks they fail, written to a quarantine table."""
-    q = validate.quarantine(importer(spark, data_dir))
+    """Records failing a check, with the checks they fail, in a quarantine table; only the others are published."""
+    imp = importer(spark, data_dir)
     store = TableStore.for_run(spark)
-    store.append(q, "quarantine.records")
+    store.append(validate.quarantine(imp), "quarantine.records")
+    for t in imp.staged_targets():
+        store.append(validate.clean_records(imp, t), t)
     return store.read("quarantine.records")
 
 
@@ -489,7 +498,7 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
     """Due feeds imported from the files landed since their last update.
 
     The import run stores staged tables, reports, queued steps and each task's
-    own outcome, and a copy of the feed table with the imported feeds'
+    own outcome, and a copy of the feed table with every due feed's
     last_update stamped to the day of ``as_of``.
     """
     z = zone(spark, data_dir)
@@ -498,7 +507,7 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
         (F.col("landed_at") > F.col("last_update").cast("timestamp_ntz")) & (F.col("landed_at") <= F.lit(as_of).cast("timestamp_ntz"))
     )
     files = window.select("file_id", "task_id", "import_name")
-    imp = FeedImport(spark, z.config, z.raw_lines.join(files.select("file_id"), "file_id", "left_semi"), files)
+    imp = _import_of(z, files)
     run = runs.run_import(imp, _run_folder(spark, "refresh"))
     stamped = z.feed_sources.join(due.select("import_name", F.lit(True).alias("_due")), "import_name", "left").withColumn(
         "last_update", F.when(F.col("_due"), F.to_date(F.lit(as_of))).otherwise(F.col("last_update"))
@@ -644,8 +653,13 @@ def missed_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every upload with its task's owner afterwards; those whose uploader holds the feed's role are imported as a run."""
     z = zone(spark, data_dir)
-    return audit.upload_owners(z.landed_files, audit.role_closure(z.role_edges), z.feed_sources, z.task_log)
+    root = _run_folder(spark, "uploads")
+    audit.upload_owners(z.landed_files, audit.role_closure(z.role_edges), z.feed_sources, z.task_log).write.parquet(f"{root}/owners")
+    uploads = spark.read.parquet(f"{root}/owners")
+    runs.run_import(_import_of(z, uploads.where("accepted")), root)
+    return uploads
 
 
 def file_parse_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedkit.sources import storage
+
+# Folders of the loads that this process wrote: the only ones it may remove.
+_LOADS: set[str] = set()
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
@@ -141,13 +146,28 @@ class Slices:
         """Make ``rows`` all that is stored for the keys in ``covered``; other keys keep theirs."""
         load = f"load-{uuid.uuid4().hex}"
         covered = covered.select(*self.keys).distinct()
-        rows.join(covered, self.keys, "left_semi").sortWithinPartitions(*self.keys).write.parquet(f"{self.path}/rows/load={load}")
+        folder = f"{self.path}/rows/load={load}"
+        rows.join(covered, self.keys, "left_semi").sortWithinPartitions(*self.keys).write.parquet(folder)
+        _LOADS.update(storage.matching(self.spark, folder))
         before = self._commits()
         turn = 1 if before is None else (before.agg(F.max("turn")).first()[0] or 0) + 1
         covered.select(*self.keys, F.lit(load).alias("load"), F.lit(turn).cast("long").alias("turn")).write.mode("append").parquet(
             f"{self.path}/commits"
         )
 
+    def drop(self, gone: DataFrame) -> None:
+        """Remove the rows of the keys in ``gone`` and free the space of all rows that no key holds any more.
+
+        What stays is written anew as one load.  Then the older loads are
+        removed, but for those that another run wrote.  Frames read before
+        can't be used afterwards.
+        """
+        older = _LOADS & set(storage.matching(self.spark, f"{self.path}/rows/load=*"))
+        self.replace(self.read().join(gone.select(*self.keys).distinct(), self.keys, "left_anti"), self._commits())
+        for load in older:
+            storage.remove_own(self.spark, load)
+            _LOADS.discard(load)
+
     def read(self) -> DataFrame:
         """The current rows of every key."""
         latest = self.spark.read.parquet(f"{self.path}/commits").groupBy(*self.keys).agg(F.max_by("load", "turn").alias("load"))

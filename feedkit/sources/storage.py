@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import SparkSession
 
-_READ_TIME = re.compile(r"access_time=\d+")
-
 
 def _at(spark: SparkSession, path: str):
     sc = spark.sparkContext
@@ -26,10 +22,10 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [found.getPath().toString() for found in fs.globStatus(where) or []]
 
 
-def state(spark: SparkSession, path: str) -> str:
-    """Names, sizes and modification times of a folder's files: equal text means unchanged files."""
+def state(spark: SparkSession, path: str) -> frozenset[tuple]:
+    """Name, size and modification time of a file or of a folder's files: equal states mean unchanged files."""
     fs, where = _at(spark, path)
-    return _READ_TIME.sub("", spark.sparkContext._jvm.java.util.Arrays.toString(fs.listStatus(where)))
+    return frozenset((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(where))
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
