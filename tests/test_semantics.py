@@ -137,7 +137,7 @@ def test_headers_are_matched_to_the_letter_case(spark):
 def test_a_feed_with_bad_headers_only_fails_instead_of_vanishing(spark):
     imp = _small_import(spark, {1: [b"other|names|here", b"7|P|A"]}, [(1, 10)])
     assert [r["ok"] for r in imp.file_status(imp.config.feeds["f"]).collect()] == [False]
-    assert [r["status"] for r in runs.task_outcomes(imp).collect()] == ["error: header lacks a mapped field"]
+    assert [(r["status"], r["problem"]) for r in runs.task_outcomes(imp).collect()] == [("error", "header lacks a mapped field")]
     assert imp.staged("s.parent").count() == 0
 
 
