@@ -8,7 +8,7 @@ all data work stays inside Spark.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -121,6 +121,10 @@ class FeedConfig:
     def routes_of(self, import_name: str) -> list[Route]:
         return sorted((r for r in self.routes if r.import_name == import_name), key=lambda r: r.target_table)
 
+    def only(self, import_name: str) -> FeedConfig:
+        """The configuration with one feed's routes, so that an import parses no other feed."""
+        return replace(self, routes=tuple(self.routes_of(import_name)))
+
     def route_of(self, target_table: str) -> Route | None:
         for r in self.routes:
             if r.target_table == target_table:
