@@ -1,8 +1,8 @@
 """Toxic documents by compression distance.
 
 Two zstandard dictionaries are trained on labelled documents: one on ordinary
-text, the other on the same text and on what sets toxic documents apart.  A
-text is cut into short windows, and each is compressed with both.  A window
+text, the other on the same text and on the words and beginnings of words that
+set toxic documents apart.  A text is cut into short windows, and each is compressed with both.  A window
 that the second dictionary makes shorter holds something that toxic text
 repeats and ordinary text lacks.  The bytes saved are calibrated to a
 probability on labelled documents.
@@ -10,7 +10,6 @@ probability on labelled documents.
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -19,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedkit.llm.arrays import LOWER, chunks, word_spans
+from feedkit.llm.arrays import LOWER, chunks, running_sums, span_hashes, word_spans
 from feedkit.llm.frames import documents, map_texts
 from feedkit.llm.sampling import fold, labelled_sample
 
@@ -29,13 +28,18 @@ TRAINING_ROWS = 8_000
 #: Bytes of each dictionary's ordinary text.
 ORDINARY_BYTES = 8_192
 THRESHOLD = 0.3
+#: Bytes of the word beginnings that are counted, and the marks that don't belong to a word.
+LEAST_PART, LONGEST_PART = 4, 16
+MARKS = b".,;:!?\"'()#*$%&|<>"
+#: How likely a single part may be taken for telling by chance.
+CHANCE = 0.01
 
 
 @dataclass(frozen=True)
 class Toxicity:
     ordinary: bytes
     toxic: bytes
-    #: Weights of the saving in the best window, of the log of all savings, and of 1.
+    #: Weights of the saving in the best window, of the log of the savings per 1000 bytes, and of 1.
     weights: tuple[float, float, float]
 
     def scores(self, texts: list[bytes | None]) -> np.ndarray:
@@ -56,7 +60,7 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 def savings(texts: list[bytes | None], ordinary: bytes, toxic: bytes) -> np.ndarray:
-    """For each text: the most bytes that the toxic dictionary saves in a window, the log of all it saves, and 1."""
+    """For each text: the most bytes that the toxic dictionary saves in a window, the log of what it saves per 1000 bytes, and 1."""
     texts = [t or b"" for t in texts]
     out = np.zeros((len(texts), 3))
     out[:, 2] = 1
@@ -76,41 +80,99 @@ def savings(texts: list[bytes | None], ordinary: bytes, toxic: bytes) -> np.ndar
         saved = np.maximum(sizes[0] - sizes[1], 0)
         text = np.searchsorted(first, np.searchsorted(starts, cuts), side="right") - 1
         np.maximum.at(out[:, 0], a + text, saved)
-        out[a:b, 1] = np.log1p(np.bincount(text, saved, b - a))
+        # Short texts count as somewhat longer, so that a single window doesn't decide.
+        out[a:b, 1] = np.log1p(1000 * np.bincount(text, saved, b - a) / np.array([len(t) + 100 for t in texts[a:b]]))
     return out
 
 
-def telling_words(texts: dict[bytes, int], share: float = 0.5) -> list[bytes]:
-    """Words that more toxic texts hold than ordinary ones let expect, the most telling last.
-
-    The excess is measured in standard deviations; words below ``share`` of the
-    largest excess are left out, such as those of a few near copies.
+def _beginnings(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Beginnings of the words, without the marks around them: lower-cased data, index of the text, hash, start and end."""
+    data, starts, ends, first = word_spans(texts)
+    data, text = LOWER[data], np.repeat(np.arange(len(texts)), np.diff(first))
+    place, mark = np.arange(len(data)), np.isin(data, np.frombuffer(MARKS, np.uint8))
+    starts = np.minimum.accumulate(np.where(mark, len(data), place)[::-1])[::-1][starts]
+    ends = np.maximum.accumulate(np.where(mark, -1, place))[ends - 1] + 1
+    sums, found = running_sums(data), []
+    for n in range(LEAST_PART, LONGEST_PART + 1):
+        long = ends - starts >= n
+        found.append((text[long], span_hashes(sums, starts[long], starts[long] + n) ^ np.uint64(n), starts[long], starts[long] + n))
+    return data, *map(np.concatenate, zip(*found, strict=True))
+
+
+def _holders(texts: list[bytes], wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of word beginnings, or the wanted ones, with the number of texts that hold each, and that hold it again."""
+    held, again = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+    for a, b in chunks(texts, 1 << 18):
+        _, text, part, _, _ = _beginnings(texts[a:b])
+        if wanted is not None:
+            known = np.isin(part, wanted)
+            text, part = text[known], part[known]
+        order = np.lexsort((text, part))
+        text, part = text[order], part[order]
+        new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (part[1:] != part[:-1]))[: len(part)])
+        held.append(part[new])
+        again.append(part[new][np.diff(np.append(new, len(part))) > 1])
+    parts, n = np.unique(np.concatenate([*held, *([] if wanted is None else [wanted])]), return_counts=True)
+    twice = np.bincount(np.searchsorted(parts, np.concatenate(again)), minlength=len(parts))
+    return parts, n - (wanted is not None), twice
+
+
+def _evidence(toxic: np.ndarray, plain: np.ndarray, share: float) -> np.ndarray:
+    """Log-likelihood ratio of more toxic texts among the holders than their ``share`` of all texts."""
+    n = np.maximum(toxic + plain, 1)
+    ratio = toxic * np.log(np.maximum(toxic, 1) / (n * share)) + plain * np.log(np.maximum(plain, 1) / (n * (1 - share)))
+    return np.where(toxic > share * n, ratio, 0)
+
+
+def telling_parts(texts: dict[bytes, int]) -> dict[bytes, int]:
+    """Words and beginnings of words that set toxic texts apart, the most telling last, with the length that is telling by itself.
+
+    Counted are the texts that hold a part, and those that hold it repeatedly.
+    Each part has to be significant by itself, given how many are tried, so
+    that frequent ones don't keep out those of a rarer kind or language.
     """
-    held, totals = (Counter(), Counter()), Counter(texts.values())
-    # Toxic texts come first, so that of the ordinary ones' words only those that matter are counted.
-    for text, label in sorted(texts.items(), key=lambda item: -item[1]):
-        data, starts, ends, _ = word_spans([text])
-        data = LOWER[data].tobytes()
-        words = {data[i:j].strip(b".,;:!?\"'()#*$%&|<>") for i, j in zip(starts.tolist(), ends.tolist(), strict=True)}
-        held[label].update(words if label else words & held[1].keys())
-    excess = {w: (n - held[0][w] * totals[1] / max(1, totals[0])) / np.sqrt(n + 1) for w, n in held[1].items() if len(w) > 2}
-    most = max(excess.values(), default=0)
-    return sorted((w for w, x in excess.items() if x > 1 and x >= share * most), key=lambda w: (excess[w], w))
-
-
-def common_parts(words: list[bytes], text: bytes, least: int = 4) -> list[bytes]:
-    """The longest parts of the words, with the spaces around them, that occur in a text."""
+    toxic, plain = ([t for t, label in texts.items() if bool(label) == kind] for kind in (True, False))
+    if not toxic or not plain:
+        return {}
+    share = len(toxic) / len(texts)
+    parts, held, again = _holders(toxic)
+    limit = np.log(max(1, len(parts)) / CHANCE)
+    # Even without ordinary holders, fewer toxic ones than this are not significant.
+    enough = -held * np.log(share) > limit
+    parts, held, again = parts[enough], held[enough], again[enough]
+    _, plain_held, plain_again = _holders(plain, parts)
+    evidence = np.maximum(_evidence(held, plain_held, share), _evidence(again, plain_again, share))
+    weight = dict(zip(parts[evidence > limit].tolist(), evidence[evidence > limit].tolist(), strict=True))
+    found: dict[bytes, float] = {}
+    for a, b in chunks(toxic, 1 << 18):
+        data, _, part, start, end = _beginnings(toxic[a:b])
+        part, at = np.unique(part, return_index=True)
+        for h, i in zip(part.tolist(), at.tolist(), strict=True):
+            if h in weight:
+                found[data[start[i] : end[i]].tobytes()] = weight[h]
+    longer: dict[bytes, float] = {}
+    for part, x in found.items():
+        for n in range(LEAST_PART, len(part)):
+            longer[part[:n]] = max(x, longer.get(part[:n], 0))
+    # A beginning that tells no more than a longer one stands in the dictionary with it.
+    chosen = sorted((p for p, x in found.items() if x > longer.get(p, 0)), key=lambda p: (found[p], p))
+    return {p: next(n for n in range(LEAST_PART, len(p) + 1) if p[:n] in found) for p in chosen}
+
+
+def common_parts(words: dict[bytes, int], text: bytes, least: int = 4) -> list[bytes]:
+    """The longest parts of the words, with the spaces around them, that occur in a text and don't hold the telling beginning."""
     parts = []
-    for word in words:
+    for word, telling in words.items():
         word, reach = b" " + word + b" ", 0
         for i in range(len(word) - least + 1):
             end = max(reach, i + least - 1)
-            while end < len(word) and word[i : end + 1] in text:
+            most = telling if i <= 1 else len(word)
+            while end < most and word[i : end + 1] in text:
                 end += 1
             if end > reach and end - i >= least:
                 parts.append(word[i:end])
                 reach = end
-    return parts
+    return list(dict.fromkeys(parts))
 
 
 def train(texts: list[bytes], labels: list[int]) -> Toxicity:
@@ -126,7 +188,7 @@ def train(texts: list[bytes], labels: list[int]) -> Toxicity:
     except zstandard.ZstdError:  # too little text to choose from, so all of it is the dictionary
         ordinary = b" ".join(plain)[-ORDINARY_BYTES:] or b" the and "
     # Ordinary words share parts with the telling ones; both dictionaries hold these, so that they save nothing.
-    words = telling_words(known)
+    words = telling_parts(known)
     ordinary += b"\0".join([b"", *common_parts(words, b" ".join(plain)[: 1 << 21]), b""])
     toxic = ordinary + b" " + b" ".join(words) + b" "
     x, y = savings(list(known), ordinary, toxic), np.array(list(known.values()), float)

@@ -21,6 +21,18 @@ def test_toxic_words_in_new_texts_are_found(odd_documents, prose):
     assert toxicity.train([], []).scores([b"any", None]).max() <= 1
 
 
+def test_toxic_word_parts_of_a_rarer_kind_are_found(prose):
+    # The insults are made up for the test; those of the rarer kind are compounds that hardly ever recur whole.
+    frequent = [prose(i, 60) + " fopdoodle " + prose(i + 500, 60) for i in range(120)]
+    rare = [" ".join(w if j % 12 else "zwurbel" + w for j, w in enumerate(prose(i + 1000, 90).split())) for i in range(40)]
+    clean = [prose(i + 2000, 120) for i in range(300)]
+    texts = [t.encode() for t in frequent[:100] + rare[:25] + clean[:240]]
+    model = toxicity.train(texts, [1] * 125 + [0] * 240)
+    assert np.mean(model.scores([t.encode() for t in frequent[100:]]) >= 0.3) >= 0.9
+    assert np.mean(model.scores([t.encode() for t in rare[25:]]) >= 0.3) >= 0.9
+    assert np.mean(model.scores([t.encode() for t in clean[240:]]) >= 0.3) <= 0.1
+
+
 def test_quality_tells_repetition_and_symbols_from_prose(odd_documents, prose):
     good = [prose(i, 100) for i in range(150)]
     poor = [" ".join(w + "###" for w in prose(i, 80).split()) for i in range(75)] + [(prose(i, 1).strip() + " ") * 90 for i in range(75)]
