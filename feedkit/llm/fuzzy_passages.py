@@ -3,7 +3,9 @@
 Seeds are runs of ``SEED`` words; of every ``WINDOW`` consecutive ones the
 smallest hash is kept, so a shared passage shares seeds.  Each occurrence of a
 seed is matched with its first occurrence in the corpus alone, so matches grow
-with the text and not with the square of a passage's copies.  The matches of
+with the text and not with the square of a passage's copies.  Where neighbouring
+seeds first occur in different places, as in a passage made of common phrases,
+their runs are matched with the runs' own first occurrences too.  The matches of
 two documents are chained in the order of both, with a cost for gaps, by a
 Fenwick tree of prefix maxima.  Chains are then aligned word by word on the
 text around them, which yields exact ends and skips false matches.  What a
@@ -14,13 +16,14 @@ meets, since a passage's seeds may first occur in different places.
 from __future__ import annotations
 
 from bisect import bisect_left
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedkit.llm.arrays import LOWER, chunks, ranges, running_sums, sampled, shingles, span_hashes, whole_groups, word_spans
+from feedkit.llm.arrays import LOWER, chunks, mix, ranges, running_sums, sampled, shingles, span_hashes, whole_groups, word_spans
 from feedkit.llm.frames import documents, map_texts, saved
 
 SEED, WINDOW = 6, 20
@@ -49,6 +52,33 @@ def seeds(texts: list[bytes | None]) -> tuple[np.ndarray, ...]:
     return tuple(map(np.concatenate, zip(*found, strict=True))) if found else tuple(np.zeros(0, np.int64) for _ in range(4))
 
 
+def mixed_runs(rows: pd.DataFrame) -> pd.DataFrame:
+    """Runs of neighbouring seeds, up to ``PASSAGE`` words long, that first occurred in different places.
+
+    Reads the repeated seeds of whole documents, sorted by place.  The key of a
+    run stands for its seeds and their distances, so it tells by itself whether
+    the seeds' first occurrences are apart.
+    """
+    doc, place, word, offset, other, at = (rows[c].to_numpy() for c in ("doc_id", "place", "word", "offset", "other", "at_word"))
+    seed = rows["seed"].to_numpy().view(np.uint64)
+    # Where a text repeats itself, first occurrences lag behind by up to a period, which chains bridge.
+    apart = np.cumsum(np.append(0, (other[1:] != other[:-1]) | (np.abs(np.diff(at - word)) > WINDOW)))
+    i, key, found = np.arange(len(rows)), mix(seed), []
+    for n in range(1, PASSAGE):
+        inside = i + n < len(rows)
+        i, key = i[inside], key[inside]
+        j = i + n
+        going = (doc[j] == doc[i]) & (place[j] - place[i] == n) & (word[j] + SEED - word[i] <= PASSAGE)
+        i, j, key = i[going], j[going], key[going]
+        key = mix(key + mix(seed[j] + (word[j] - word[i]).astype(np.uint64)))
+        mixed = apart[j] != apart[i]
+        a, b = i[mixed], j[mixed]
+        found.append(pd.DataFrame({"run": key[mixed].view(np.int64), "doc_id": doc[a], "word": word[a], "offset": offset[a], "last_word": word[b], "last_offset": offset[b]}))
+        if not len(i):
+            break
+    return pd.concat(found)
+
+
 def best_chains(start: np.ndarray, end: np.ndarray, at: np.ndarray, at_end: np.ndarray) -> list[list[int]]:
     """Chains of segments that lie in the same order in both documents.
 
@@ -169,15 +199,31 @@ def repeated_passages(docs: DataFrame, words: int = PASSAGE) -> DataFrame:
 
     def find(texts):
         text, seed, word, offset = seeds(texts)
-        return text, (seed, word.astype(np.int32), offset.astype(np.int32))
+        # The checksum keeps the texts of a repeated doc_id apart.
+        sums = np.array([crc32(t) >> 1 for t in texts], np.int64) << 32
+        place = sums[text] + np.arange(len(text)) - np.searchsorted(text, text)
+        return text, (seed, place, word.astype(np.int32), offset.astype(np.int32))
 
-    found = map_texts(docs, "seed long, word int, offset int", find)
+    found = map_texts(docs, "seed long, place long, word int, offset int", find)
     first = found.groupBy("seed").agg(F.min(F.struct("doc_id", "word", "offset")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    matches = found.join(first, "seed").where("doc_id > first.doc_id").selectExpr("doc_id", "first.doc_id other", "word", "offset", "first.word at_word", "first.offset at_offset")
+    repeated = saved(found.join(first, "seed").selectExpr("seed", "doc_id", "place", "word", "offset", "first.doc_id other", "first.word at_word", "first.offset at_offset"))
+
+    def runs(batches):
+        for rows in whole_groups(batches, ["doc_id"]):
+            yield mixed_runs(rows.drop_duplicates(["doc_id", "place"]))
+
+    ordered = repeated.drop("at_offset").repartition("doc_id").sortWithinPartitions("doc_id", "place")
+    mixed = saved(ordered.mapInPandas(runs, "run long, doc_id long, word int, offset int, last_word int, last_offset int"))
+    first_run = mixed.groupBy("run").agg(F.min(F.struct("doc_id", "word", "offset", "last_word", "last_offset")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    ends = mixed.join(first_run, "run").where("doc_id > first.doc_id").selectExpr(
+        "doc_id", "first.doc_id other",
+        "stack(2, word, offset, first.word, first.offset, last_word, last_offset, first.last_word, first.last_offset) as (word, offset, at_word, at_offset)",
+    )
+    matches = repeated.where("doc_id > other").select("doc_id", "other", "word", "offset", "at_word", "at_offset").unionByName(ends)
 
     def chain(batches):
         for rows in whole_groups(batches, ["doc_id", "other"]):
-            yield chain_matches(rows)
+            yield chain_matches(rows.drop_duplicates(["doc_id", "other", "word", "at_word"], ignore_index=True))
 
     ordered = matches.repartition("doc_id", "other").sortWithinPartitions("doc_id", "other", "word")
     chains = saved(ordered.mapInPandas(chain, "doc_id long, other long, word int, start int, end int, at int, at_end int"))

@@ -76,6 +76,15 @@ def test_passages_are_found_in_later_copies_only(odd_documents, copies):
     assert fuzzy_passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_made_of_common_phrases_are_found(odd_documents, prose):
+    whole = prose(900, 60).split()
+    # The phrases overlap, so every six words in a row have occurred before the whole passage does.
+    phrases = [f"{prose(i, 30)} {' '.join(whole[11 * i : 11 * i + 17])} {prose(i + 50, 30)}" for i in range(5)]
+    copies = [f"{prose(i, 40)} {' '.join(whole)} {prose(i + 50, 40)}" for i in (200, 300)]
+    found = rows_by_id(fuzzy_passages.repeated_passages(odd_documents(phrases + copies)))
+    assert set(found) == {16} and found[16]["n_words"] >= 60 and 15 in found[16]["sources"]
+
+
 def test_line_rules_reject_what_frequent_lines_leave_empty(odd_documents, prose):
     menu = prose(50, 30)
     found = rows_by_id(line_rules.judge_lines(odd_documents([*(menu + f"\n{prose(i, 4)}" for i in range(12)), menu + "\n" + prose(99, 200), "so it goes on and " * 20, prose(98, 60)]), host="source"))
