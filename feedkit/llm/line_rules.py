@@ -63,11 +63,12 @@ def text_measures(docs: DataFrame) -> DataFrame:
     ).drop("trimmed")
 
 
-def judge_lines(docs: DataFrame, host: str, share: float = 0.05, least: int = 10, remaining: float = 0.3) -> DataFrame:
+def judge_lines(docs: DataFrame, host: str, share: float = 0.05, least: int = 10, many: int = 1000, remaining: float = 0.3) -> DataFrame:
     """Documents with their measures, the part of them that is the host's frequent lines, and a verdict.
 
     A line is frequent if more than ``share`` of the host's distinct texts and
-    at least ``least`` of them hold it; copies of a text count once.  Lines are
+    at least ``least`` of them hold it, or if ``many`` do, whatever the host's
+    size; copies of a text count once.  Lines are
     compared lower-cased, with runs of white space as one space.  ``kept`` is
     false for documents that fail the base rules (fewer than 10 words, or more
     than a fifth of them in repeated windows), and for those of which frequent
@@ -76,19 +77,19 @@ def judge_lines(docs: DataFrame, host: str, share: float = 0.05, least: int = 10
     by itself, whether its doc_id is null, repeated or neither.
     """
     docs = documents(docs, F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")).withColumn("text", F.coalesce("text", F.lit("")))
-    hashed = docs.select("host", F.xxhash64("text").alias("text_id"), F.array_distinct(F.transform(_lines("text"), _line_hash)).alias("lines"))
-    held = hashed.select("host", "text_id", F.explode("lines").alias("line"))
-    texts = hashed.groupBy("host").agg(F.count_distinct("text_id").alias("texts"))
-    # At most mean lines per text / share lines of a host can be this frequent, so its list stays short.
-    frequent = (
-        held.groupBy("host", "line").agg(F.count_distinct("text_id").alias("n")).where(F.col("n") >= least)
-        .join(texts, "host").where(F.col("n") > share * F.col("texts"))
-        .groupBy("host").agg(F.collect_list("line").alias("frequent"))
+    docs = docs.withColumn("text_id", F.xxhash64("text"))
+    held = docs.select("host", "text_id", F.explode(F.array_distinct(F.transform(_lines("text"), _line_hash))).alias("line")).distinct()
+    texts = docs.groupBy("host").agg(F.count_distinct("text_id").alias("texts"))
+    common = (
+        held.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+        .join(texts, "host").where((F.col("n") > share * F.col("texts")) | (F.col("n") >= many))
     )
+    # Each text gets its own frequent lines, so no list grows with the host.
+    frequent = held.join(common.select("host", "line"), ["host", "line"]).groupBy("host", "text_id").agg(F.collect_list("line").alias("frequent"))
     letters = lambda l: F.length(F.translate(l, BLANKS, "")).cast("long")
     removed = F.filter("lines", lambda l: F.array_contains("frequent", _line_hash(l)))
     judged = (
-        text_measures(docs).join(frequent, "host", "left")
+        text_measures(docs).join(frequent, ["host", "text_id"], "left")
         .withColumn("frequent_chars", F.when(F.col("frequent").isNull(), F.lit(0).cast("long")).otherwise(F.aggregate(removed, F.lit(0).cast("long"), lambda n, l: n + letters(l))))
         .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
         .withColumn("kept", ~F.col("base_failed") & (F.col("word_chars") - F.col("frequent_chars") >= remaining * F.col("word_chars")))

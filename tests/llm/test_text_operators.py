@@ -94,6 +94,14 @@ def test_line_rules_reject_what_frequent_lines_leave_empty(odd_documents, prose)
     assert found[1]["n_words"] == found[3]["n_words"] == 0 and not found[1]["kept"]
 
 
+def test_lines_of_many_texts_are_frequent_in_large_hosts_too(odd_documents, prose):
+    notice = " ".join(prose(50, 30).split())
+    docs = odd_documents([f"{notice}\n{prose(i, 4)}" for i in range(12)] + [prose(i, 20) for i in range(100, 400)])
+    found = rows_by_id(line_rules.judge_lines(docs, host="source", many=12))
+    assert not any(found[i]["kept"] for i in range(10, 22))
+    assert all(found[i]["kept"] for i in range(22, 322))
+
+
 @pytest.fixture(scope="module")
 def tokenizers() -> str:
     if not os.environ.get("TOKENIZER_DIR"):
