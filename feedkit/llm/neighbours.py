@@ -3,15 +3,17 @@
 A sample of the vectors is halved again and again at the median, along the line
 between two cluster centres, which gives cells of equal size; their means are
 the centroids.  Every vector is listed under its nearest centroid, and a vector
-near a border also under others almost as near.  Centroids are found by a
-greedy search of a neighbourhood graph that fits in memory.  A query reads the
-lists whose centroids are at most a given factor farther than the nearest.
+near a border also under others almost as near.  These are found by a greedy
+search of a neighbourhood graph that fits in memory.  A query reads all lists
+whose centroids are at most a given factor farther than the nearest, however
+many these are.
 Lists and the queries that read them meet in blocks of bounded size, however
 many vectors are alike.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +32,7 @@ SAMPLE_ROWS, CELL_ROWS = 20_000, 8
 LIST_ROWS = 400
 #: Lists that hold a vector at most, and how much farther than the nearest their centroids may be.
 COPIES, COPY_FACTOR = 4, 1.1
-#: How much farther than the nearest a list's centroid may be to be read, and the breadth of the graph search.
+#: How much farther than the nearest a list's centroid may be to be read, and the breadth of the graph search for a vector's own lists.
 READ_FACTOR, BREADTH = 1.4, 96
 BLOCK = 2048
 
@@ -112,6 +114,15 @@ class Centroids:
         which, place = np.nonzero(return_)
         return which, near[which, place]
 
+    def within(self, vectors: np.ndarray, factor: float) -> tuple[np.ndarray, np.ndarray]:
+        """Index of the vector and list, for all lists within ``factor`` of the nearest."""
+        found = []
+        for i in range(0, len(vectors), 1024):
+            distance = np.sqrt(squares(vectors[i : i + 1024], self.points))
+            which, lists = np.nonzero(distance <= factor * distance.min(axis=1, keepdims=True) + 1e-12)
+            found.append((which + i, lists))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
+
 
 def nearest(group: pd.DataFrame, k: int) -> pd.DataFrame | None:
     """The k nearest listed vectors of each query of a block, by exact distance and then id."""
@@ -158,12 +169,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, read
     sample = stored.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toArrow().column("vector").combine_chunks()
     centroids = Centroids.fit(sample.flatten().to_numpy().reshape(-1, size), -(-n // LIST_ROWS))
 
-    def listed(df: DataFrame, factor: float, most: int) -> DataFrame:
+    def listed(df: DataFrame, choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
         def run(batches):
             for batch in batches:
                 if len(batch):
                     points = np.stack(batch["vector"].to_numpy())
-                    which, lists = centroids.lists(points, factor, most)
+                    which, lists = choose(points)
                     yield pd.DataFrame({"list": lists, "id": batch["id"].to_numpy()[which], "vector": [points[i].tobytes() for i in which]})
 
         return saved(df.mapInPandas(run, "list long, id long, vector binary"))
@@ -172,7 +183,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, read
         for whole in whole_groups(batches, ["list", "left_block", "right_block"]):
             yield from each_group(whole, ["list", "left_block", "right_block"], lambda g: nearest(g, k))
 
-    met = blocked(listed(asked, read_factor, BREADTH), listed(stored, COPY_FACTOR, COPIES), "list", BLOCK)
+    met = blocked(listed(asked, lambda v: centroids.within(v, read_factor)), listed(stored, lambda v: centroids.lists(v, COPY_FACTOR, COPIES)), "list", BLOCK)
     found = met.mapInPandas(run, "query_id long, vec_id long, score double").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

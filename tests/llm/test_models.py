@@ -66,6 +66,15 @@ def test_neighbours_reach_recall_and_exact_distances(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors).count() == 0
 
 
+def test_neighbours_in_many_lists_are_found(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_ROWS", 12)
+    points = np.random.default_rng(2).normal(size=(6000, 64))
+    vectors = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 200 = 0")).collect()}
+    best = {(q, int(v)) for q in range(0, 6000, 200) for v in np.argsort(((points - points[q]) ** 2).sum(axis=1))[1:11]}
+    assert len(found & best) >= 0.95 * len(best)
+
+
 def test_rules_decide_before_the_model(spark):
     urls = ["http://A.com/x", "http://sub.example.com/en/1?q", "https://www.example.com/en/", "http://b.net/fr/2#t", "http://b.net", None, "no scheme", "http://com.org/\nx", "http://notexample.com/en/"]
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, verdict string")
