@@ -189,7 +189,7 @@ def train(texts: list[bytes], labels: list[int]) -> Toxicity:
         ordinary = b" ".join(plain)[-ORDINARY_BYTES:] or b" the and "
     # Ordinary words share parts with the telling ones; both dictionaries hold these, so that they save nothing.
     words = telling_parts(known)
-    ordinary += b"\0".join([b"", *common_parts(words, b" ".join(plain)[: 1 << 21]), b""])
+    ordinary += b"\0".join([b"", *common_parts(words, b" ".join(plain)), b""])
     toxic = ordinary + b" " + b" ".join(words) + b" "
     x, y = savings(list(known), ordinary, toxic), np.array(list(known.values()), float)
     weights = np.zeros(3)

@@ -33,6 +33,15 @@ def test_toxic_word_parts_of_a_rarer_kind_are_found(prose):
     assert np.mean(model.scores([t.encode() for t in clean[240:]]) >= 0.3) <= 0.1
 
 
+def test_parts_shared_with_late_ordinary_texts_are_common(prose):
+    # The insult is made up for the test.
+    toxic = [f"{prose(i, 20)} fopdoodle {prose(i + 50, 20)}".encode() for i in range(40)]
+    filler = prose(1, 2400)
+    plain = [f"{i} {filler}".encode() for i in range(150)] + [b"a snapdoodle in the yard"]
+    assert sum(map(len, plain)) > 1 << 21
+    assert b"doodle " in toxicity.train(toxic + plain, [1] * len(toxic) + [0] * len(plain)).ordinary
+
+
 def test_quality_tells_repetition_and_symbols_from_prose(odd_documents, prose):
     good = [prose(i, 100) for i in range(150)]
     poor = [" ".join(w + "###" for w in prose(i, 80).split()) for i in range(75)] + [(prose(i, 1).strip() + " ") * 90 for i in range(75)]
