@@ -3,9 +3,9 @@
 Documents longer than a sequence are cut so that every piece but the first
 fills one.  The other pieces are dealt to partitions of bounded size, and each
 partition packs its own by best-fit decreasing.  Dual feasible functions give a
-lower bound on the sequences that pieces need, for a partition and for all.
-While the whole is above its bound, partitions that are above theirs, or that
-chance has dealt too many large pieces to fill, give up their sequences; these
+lower bound on the sequences that all pieces need.  While the whole is above it,
+partitions whose sequences have room for one less give up theirs, even if they
+can't be packed better by themselves: small pieces of others may fill them.  They
 are mixed and packed again in partitions of twice the size.  A new packing
 counts only if it takes fewer sequences than the one it replaces.
 """
