@@ -74,7 +74,8 @@ def judge_lines(docs: DataFrame, host: str, share: float = 0.05, least: int = 10
     than a fifth of them in repeated windows), and for those of which frequent
     lines leave less than ``remaining``.  Texts that are null or empty have no
     words and fail; rows without a host count as one host.  Every row is judged
-    by itself, whether its doc_id is null, repeated or neither.
+    by itself, whether its doc_id is null, repeated or neither.  ``rest`` is the
+    text without its frequent lines.
     """
     docs = documents(docs, F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")).withColumn("text", F.coalesce("text", F.lit("")))
     docs = docs.withColumn("text_id", F.xxhash64("text"))
@@ -94,9 +95,11 @@ def judge_lines(docs: DataFrame, host: str, share: float = 0.05, least: int = 10
         .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
         .withColumn("kept", ~F.col("base_failed") & (F.col("word_chars") - F.col("frequent_chars") >= remaining * F.col("word_chars")))
     )
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "frequent_chars", "base_failed", "kept")
+    others = F.filter(F.split("text", "\n", -1), lambda l: ~F.array_contains("frequent", _line_hash(l)))
+    judged = judged.withColumn("rest", F.when(F.col("frequent").isNull(), F.col("text")).otherwise(F.array_join(others, "\n")))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "frequent_chars", "base_failed", "kept", "rest")
 
 
 def apply_line_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document, with its source as the host."""
-    return judge_lines(spark.read.parquet(f"{data_dir}/documents.parquet"), host="source")
+    return judge_lines(spark.read.parquet(f"{data_dir}/documents.parquet"), host="source").drop("rest")

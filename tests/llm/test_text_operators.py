@@ -100,6 +100,7 @@ def test_lines_of_many_texts_are_frequent_in_large_hosts_too(odd_documents, pros
     found = rows_by_id(line_rules.judge_lines(docs, host="source", many=12))
     assert not any(found[i]["kept"] for i in range(10, 22))
     assert all(found[i]["kept"] for i in range(22, 322))
+    assert found[10]["rest"] == prose(0, 4) and found[22]["rest"] == prose(100, 20)
 
 
 @pytest.fixture(scope="module")
