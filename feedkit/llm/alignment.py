@@ -246,7 +246,7 @@ def _long(docs: DataFrame, a_path: str, b_path: str, size: int) -> DataFrame:
             found.append(fragment(*(Tokens(t, p + np.cumsum(n[t])) for t, n, p in zip((a, b), lengths, begins, strict=True)), whole))
         return None, (list(map(pickle.dumps, found)),)
 
-    def join(key, group: pd.DataFrame) -> pd.DataFrame:
+    def join(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         parts = group.sort_values("part")["fragment"].map(pickle.loads)
         return pd.DataFrame({"doc": [key[0]], "doc_id": group["doc_id"].iloc[:1].to_numpy(), "part": [key[1]], "fragment": [pickle.dumps(reduce(Fragment.__add__, parts))]})
 
