@@ -2,7 +2,8 @@
 
 Every stage takes all documents that the one before it kept.  The first four
 return documents with the columns of the table; the last returns the pieces of
-the training sequences.
+the training sequences.  Rows that repeat a doc_id share its fate: a stage that
+rejects one of them drops all.  Rows without a doc_id stay.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedkit.llm import fuzzy_passages, near_duplicates, packing, quality, toxicity
 from feedkit.llm.frames import saved
-from feedkit.llm.sampling import labelled_sample
+from feedkit.llm.sampling import trained
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -25,14 +26,14 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier takes for poor."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    model = quality.train(*labelled_sample(docs, labels, "quality", quality.TRAINING_ROWS))
+    model = trained(docs, labels, "quality", quality.TRAINING_ROWS, quality.train)
     return _without(docs, quality.score_quality(docs, model).where(F.col("score") < quality.THRESHOLD))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity classifier takes for toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    model = toxicity.train(*labelled_sample(docs, labels, "toxic", toxicity.TRAINING_ROWS))
+    model = trained(docs, labels, "toxic", toxicity.TRAINING_ROWS, toxicity.train)
     return _without(docs, toxicity.score_toxicity(docs, model).where(F.col("score") >= toxicity.THRESHOLD))
 
 

@@ -8,6 +8,7 @@ array and never on more than one batch.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -62,6 +63,18 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(sums))[starts])
 
 
+#: Longer spans are hashed anew: in long self-similar ones, sums of powers modulo 2^64 can cancel out.
+LONG_SPAN = 256
+
+
+def safe_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Like ``span_hashes`` over ``values``, but safe for spans of any length, each of which is read whole."""
+    hashes = span_hashes(running_sums(values), starts, ends)
+    for i in np.flatnonzero(ends - starts > LONG_SPAN).tolist():
+        hashes[i] = int.from_bytes(blake2b(values[starts[i] : ends[i]].tobytes(), digest_size=8).digest(), "little")
+    return hashes
+
+
 _WORD = np.ones(256, bool)
 _WORD[[0x20, *range(0x09, 0x0E)]] = False
 LOWER = np.arange(256, dtype=np.uint8)
@@ -83,7 +96,7 @@ def word_spans(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarr
 def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word, A to Z lower-cased, and where each text's words begin in that array."""
     data, starts, ends, first = word_spans(texts)
-    return span_hashes(running_sums(LOWER[data]), starts, ends), first
+    return safe_hashes(LOWER[data], starts, ends), first
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:

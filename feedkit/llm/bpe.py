@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from feedkit.llm.arrays import chunks, ranges, running_sums, span_hashes
+from feedkit.llm.arrays import chunks, ranges, safe_hashes
 from feedkit.llm.frames import documents, map_texts
 
 # The code points with the Unicode property White_Space.
@@ -74,7 +74,7 @@ def split_pieces(texts: Sequence[str]) -> tuple[str, np.ndarray, np.ndarray, np.
     ends = np.append(starts[1:], len(codes))
     real = kind[starts] != END
     starts, ends = starts[real], ends[real]
-    return joined, starts, ends, span_hashes(running_sums(codes), starts, ends), np.searchsorted(starts, begins)
+    return joined, starts, ends, safe_hashes(codes, starts, ends), np.searchsorted(starts, begins)
 
 
 class Merges:

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedkit.llm.arrays import LOWER, chunks, mix, ranges, running_sums, sampled, shingles, span_hashes, whole_groups, word_spans
+from feedkit.llm.arrays import LOWER, chunks, mix, ranges, safe_hashes, sampled, shingles, whole_groups, word_spans
 from feedkit.llm.frames import documents, map_texts, saved
 
 SEED, WINDOW = 6, 20
@@ -44,7 +44,7 @@ def seeds(texts: list[bytes | None]) -> tuple[np.ndarray, ...]:
         windows = np.maximum(counts - SEED - WINDOW + 2, 0)
         if not windows.any():
             continue
-        keys = shingles(span_hashes(running_sums(LOWER[data]), starts, ends), SEED)
+        keys = shingles(safe_hashes(LOWER[data], starts, ends), SEED)
         at = np.unique(sampled(keys, WINDOW)[ranges(first[:-1], windows)])
         text = np.searchsorted(first, at, side="right") - 1
         begins = np.cumsum([0, *(len(t) + 1 for t in texts[a : b - 1])])
@@ -116,7 +116,7 @@ def best_chains(start: np.ndarray, end: np.ndarray, at: np.ndarray, at_end: np.n
 
 
 def chain_matches(rows: pd.DataFrame) -> pd.DataFrame:
-    """Chains of at least two seeds, from the matches of whole document pairs sorted by word."""
+    """Chains of seeds, from the matches of whole document pairs sorted by word."""
     doc, other, word, at = (rows[c].to_numpy() for c in ("doc_id", "other", "word", "at_word"))
     # Matches that continue on one diagonal are one segment.
     new = np.append(True, (doc[1:] != doc[:-1]) | (other[1:] != other[:-1]) | (at[1:] - word[1:] != at[:-1] - word[:-1]) | (word[1:] - word[:-1] > PASSAGE))
@@ -131,7 +131,6 @@ def chain_matches(rows: pd.DataFrame) -> pd.DataFrame:
         i, j = first[a:b], last[a:b]
         ends += [(i[c[0]], j[c[-1]]) for c in best_chains(word[i], word[j] + SEED, at[i], at[j] + SEED)]
     i, j = np.array(ends).T
-    i, j = i[i != j], j[i != j]
     offset, at_offset = rows["offset"].to_numpy(), rows["at_offset"].to_numpy()
     return pd.DataFrame({"doc_id": doc[i], "other": other[i], "word": word[i], "start": offset[i], "end": offset[j], "at": at_offset[i], "at_end": at_offset[j]})
 
@@ -159,7 +158,7 @@ def align(left: np.ndarray, right: np.ndarray, seeded: list[tuple[int, int]]) ->
 
     Words are equal along the diagonals of the chain's seeds, or where word
     triples that are unique on both sides lie in the same order.  A stretch
-    ends where differing words cost more than it has gained.
+    ends where differing words cost more than the equal ones beyond them gain.
     """
     a, b = shingles(left, 3)[:-2], shingles(right, 3)[:-2]
     (ua, ia, ca), (ub, ib, cb) = (np.unique(x, return_index=True, return_counts=True) for x in (a, b))
@@ -172,18 +171,29 @@ def align(left: np.ndarray, right: np.ndarray, seeded: list[tuple[int, int]]) ->
         i = np.append(i, at[a[at] == b[at - shift]])
     same = np.bincount(i, minlength=len(left) + 1) - np.bincount(i + 3, minlength=len(left) + 1)
     equal = np.cumsum(same)[:-1] > 0
+    for shift in {x - y for x, y in seeded}:
+        at = np.arange(max(0, shift), min(len(left), len(right) + shift))
+        equal[at[left[at] == right[at - shift]]] = True
     edges = np.flatnonzero(np.diff(np.concatenate([[False], equal, [False]]).astype(np.int8)))
-    found: list[tuple[int, int]] = []
-    gained = 0
+    # Every stretch scores best as it is: no start or end of it costs more than it gains.
+    found: list[tuple[int, int, int, int]] = []
+    score = until = 0
     for s, e in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
-        cost = PENALTY * (s - found[-1][1]) if found else 0
-        if found and cost <= min(gained, e - s):
-            found[-1] = (found[-1][0], e)
-            gained += e - s - cost
-        else:
-            found.append((s, e))
-            gained = e - s
-    return [(s, e) for s, e in found if e - s >= PART]
+        score -= PENALTY * (s - until)
+        low, high = score, score + e - s
+        k = len(found) - 1
+        while k >= 0:
+            if found[k][2] >= low:
+                k -= 1
+            elif found[k][3] < high:
+                s, low = found[k][0], found[k][2]
+                del found[k:]
+                k -= 1
+            else:
+                break
+        found.append((s, e, low, high))
+        score, until = high, e
+    return [(s, e) for s, e, *_ in found if e - s >= PART]
 
 
 def repeated_passages(docs: DataFrame, words: int = PASSAGE) -> DataFrame:
@@ -240,7 +250,7 @@ def repeated_passages(docs: DataFrame, words: int = PASSAGE) -> DataFrame:
             sides = []
             for texts in (lefts[a:b], rights[a:b]):
                 data, begin, end, first = word_spans(texts)
-                sides.append((span_hashes(running_sums(LOWER[data]), begin, end), begin, end, first, np.cumsum([0, *(len(t) + 1 for t in texts)])))
+                sides.append((safe_hashes(LOWER[data], begin, end), begin, end, first, np.cumsum([0, *(len(t) + 1 for t in texts)])))
             (own, begin, end, at, base), (others, begin2, _, at2, base2) = sides
             for k in range(b - a):
                 start, place = starts[a + k], ats[a + k]
@@ -283,12 +293,14 @@ def repeated_passages(docs: DataFrame, words: int = PASSAGE) -> DataFrame:
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """The documents with the given passages cut out of ``text``; all rows and other columns stay."""
-    spans = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_cuts"))
+    spans = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
     # Each kept part runs from the end of one passage to the start of the next.
-    parts = F.expr("""transform(sequence(0, size(_cuts)), i -> substring(cast(text as binary),
-        if(i = 0, 0, _cuts[i - 1].end) + 1, if(i = size(_cuts), octet_length(text), _cuts[i].start) - if(i = 0, 0, _cuts[i - 1].end)))""")
+    parts = F.expr("""transform(sequence(0, size(cuts)), i -> substring(cast(row.text as binary),
+        if(i = 0, 0, cuts[i - 1].end) + 1, if(i = size(cuts), octet_length(row.text), cuts[i].start) - if(i = 0, 0, cuts[i - 1].end)))""")
     rest = F.aggregate(parts, F.lit(b""), lambda whole, part: F.concat(whole, part)).cast("string")
-    return docs.join(spans, "doc_id", "left").withColumn("text", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(rest)).select(*docs.columns)
+    # The row's own columns are kept apart, whatever their names.
+    held = docs.select("doc_id", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")).join(spans, "doc_id", "left")
+    return held.select(F.col("row").withField("text", F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(rest)).alias("row")).select("row.*")
 
 
 def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,23 @@
 """Approximate nearest neighbours with balanced posting lists.
 
-A sample of the vectors is halved again and again at the median, along the line
-between two cluster centres, which gives cells of equal size; their means are
-the centroids.  Every vector is listed under its nearest centroid, and a vector
-near a border also under others almost as near.  These are found by a greedy
-search of a neighbourhood graph that fits in memory.  A query reads all lists
-whose centroids are at most a given factor farther than the nearest, however
-many these are.
+The largest cell of a sample is halved again and again at the median, along the
+line between two cluster centres, which keeps the cells' sizes alike; their
+means are the centroids.  Every vector is listed under its nearest centroid, and
+a vector near a border also under others almost as near.  A query reads all
+lists whose centroids are at most a given factor farther than the nearest,
+however many these are; the factor is the least that finds enough of the sample's
+own neighbours.  Both find centroids by a greedy search of a neighbourhood graph
+that fits in memory.
 Lists and the queries that read them meet in blocks of bounded size, however
 many vectors are alike.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import heapq
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -26,15 +29,20 @@ from feedkit.llm.arrays import each_group, whole_groups
 from feedkit.llm.frames import blocked, saved
 from feedkit.session import ship_package
 
-#: Vectors that the centroids are fitted on at most, and the least of them in a cell.
+#: Vectors that the centroids are fitted on at most, and the least of them in a cell.  Their ratio limits the
+#: number of lists; beyond a million vectors, lists grow longer instead, and are read in more blocks.
 SAMPLE_ROWS, CELL_ROWS = 20_000, 8
 #: Vectors that a list should hold.
 LIST_ROWS = 400
 #: Lists that hold a vector at most, and how much farther than the nearest their centroids may be.
 COPIES, COPY_FACTOR = 4, 1.1
-#: How much farther than the nearest a list's centroid may be to be read, and the breadth of the graph search for a vector's own lists.
-READ_FACTOR, BREADTH = 1.4, 96
+#: Breadth of the graph search for a vector's own lists.
+BREADTH = 12
+#: Share of neighbours within the sample that the lists read have to hold, and the queries it is measured with.
+RECALL, TRIALS = 0.97, 200
 BLOCK = 2048
+#: Neighbours that a task holds at most before it passes the best on.
+HELD = 1_000_000
 
 
 def squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -43,21 +51,22 @@ def squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def balanced_cells(sample: np.ndarray, cells: int) -> np.ndarray:
-    """Means of about ``cells`` cells of equal size."""
-    rng, parts = np.random.default_rng(3), [sample]
-    while len(parts) < cells and len(parts[0]) >= 2 * CELL_ROWS:
-        halves = []
-        for part in parts:
-            centres = part[rng.choice(len(part), 2, replace=False)]
-            for _ in range(8):
-                near = squares(part, centres).argmin(axis=1)
-                if near.min() == near.max():
-                    break
-                centres = np.stack([part[near == k].mean(axis=0) for k in (0, 1)])
-            order = np.argsort(part @ (centres[1] - centres[0]), kind="stable")
-            halves += [part[order[: len(part) // 2]], part[order[len(part) // 2 :]]]
-        parts = sorted(halves, key=len, reverse=True)
-    return np.stack([p.mean(axis=0) for p in parts])
+    """Means of ``cells`` cells of like size, or of fewer if the sample is small."""
+    # The running number settles ties, so that arrays are never compared.
+    rng, number = np.random.default_rng(3), count()
+    parts = [(-len(sample), next(number), sample)]
+    while len(parts) < cells and -parts[0][0] >= 2 * CELL_ROWS:
+        part = heapq.heappop(parts)[2]
+        centres = part[rng.choice(len(part), 2, replace=False)]
+        for _ in range(8):
+            near = squares(part, centres).argmin(axis=1)
+            if near.min() == near.max():
+                break
+            centres = np.stack([part[near == k].mean(axis=0) for k in (0, 1)])
+        order = np.argsort(part @ (centres[1] - centres[0]), kind="stable")
+        for half in (part[order[: len(part) // 2]], part[order[len(part) // 2 :]]):
+            heapq.heappush(parts, (-len(half), next(number), half))
+    return np.stack([p.mean(axis=0) for *_, p in parts])
 
 
 @dataclass(frozen=True)
@@ -108,20 +117,44 @@ class Centroids:
         return near, np.sqrt(distance)
 
     def lists(self, vectors: np.ndarray, factor: float, most: int) -> tuple[np.ndarray, np.ndarray]:
-        """Index of the vector and list, for the lists within ``factor`` of the nearest."""
+        """Index of the vector and list, for up to ``most`` lists within ``factor`` of the nearest."""
         near, distance = self.search(vectors, BREADTH)
-        return_ = (near >= 0) & (distance <= factor * distance[:, :1] + 1e-12) & (np.arange(near.shape[1]) < most)
-        which, place = np.nonzero(return_)
+        listed = (near >= 0) & (distance <= factor * distance[:, :1] + 1e-12) & (np.arange(near.shape[1]) < most)
+        which, place = np.nonzero(listed)
         return which, near[which, place]
 
     def within(self, vectors: np.ndarray, factor: float) -> tuple[np.ndarray, np.ndarray]:
-        """Index of the vector and list, for all lists within ``factor`` of the nearest."""
-        found = []
-        for i in range(0, len(vectors), 1024):
-            distance = np.sqrt(squares(vectors[i : i + 1024], self.points))
-            which, lists = np.nonzero(distance <= factor * distance.min(axis=1, keepdims=True) + 1e-12)
-            found.append((which + i, lists))
-        return tuple(map(np.concatenate, zip(*found, strict=True)))
+        """Index of the vector and list, for all lists within ``factor`` of the nearest.
+
+        The search grows broader until it has passed the factor.
+        """
+        found, open_, breadth = [], np.arange(len(vectors)), 4 * BREADTH
+        while len(open_):
+            near, distance = self.search(vectors[open_], breadth)
+            limit = factor * distance[:, 0] + 1e-12
+            passed = (distance[:, -1] > limit) | (breadth >= len(self.points))
+            which, place = np.nonzero((distance <= limit[:, None]) & (near >= 0) & passed[:, None])
+            found.append((open_[which], near[which, place]))
+            open_, breadth = open_[~passed], 4 * breadth
+        return tuple(map(np.concatenate, zip(*found, strict=True))) if found else (np.zeros(0, int), np.zeros(0, int))
+
+    def read_factor(self, sample: np.ndarray, k: int, recall: float) -> float:
+        """The least factor with which queries from the sample find a share ``recall`` of their neighbours in it.
+
+        With more vectors than the sample holds, neighbours lie nearer and are easier to find.
+        """
+        asked = sample[:: max(1, len(sample) // TRIALS)]
+        to_lists = np.sqrt(squares(asked, self.points))
+        which, lists = self.lists(sample, COPY_FACTOR, COPIES)
+        first = np.searchsorted(which, np.arange(len(sample)))
+        needed = []
+        for q, away in zip(asked, to_lists, strict=True):
+            distance = squares(q[None], sample)[0]
+            near = np.argsort(distance, kind="stable")[: k + 1]
+            ratio = away[lists] / max(away.min(), 1e-12)
+            needed.append(np.minimum.reduceat(ratio, first)[near[distance[near] > 0]])
+        needed = np.concatenate(needed)
+        return float(np.quantile(needed, recall, method="higher")) if len(needed) else 1.0
 
 
 def nearest(group: pd.DataFrame, k: int) -> pd.DataFrame | None:
@@ -146,7 +179,13 @@ def nearest(group: pd.DataFrame, k: int) -> pd.DataFrame | None:
     return pd.concat(found)
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, read_factor: float = READ_FACTOR) -> DataFrame:
+def best(found: list[pd.DataFrame], k: int) -> pd.DataFrame:
+    """The k nearest vectors of each query; a vector that several lists hold counts once."""
+    every = pd.concat(found).drop_duplicates(["query_id", "vec_id"]).sort_values(["query_id", "score", "vec_id"])
+    return every.groupby("query_id").head(k)
+
+
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float = RECALL) -> DataFrame:
     """The ``k`` nearest vectors found for each query: query_id, rank, vec_id, score (Euclidean distance).
 
     Both tables have the columns vec_id and embedding.  A query is not its own
@@ -167,7 +206,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, read
     size, n = sizes
     stored, asked = (df.where(F.size("vector") == size) for df in (stored, asked))
     sample = stored.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toArrow().column("vector").combine_chunks()
-    centroids = Centroids.fit(sample.flatten().to_numpy().reshape(-1, size), -(-n // LIST_ROWS))
+    sample = sample.flatten().to_numpy().reshape(-1, size)
+    centroids = Centroids.fit(sample, -(-n // LIST_ROWS))
+    factor = centroids.read_factor(sample, k, recall)
 
     def listed(df: DataFrame, choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
         def run(batches):
@@ -179,11 +220,18 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, read
 
         return saved(df.mapInPandas(run, "list long, id long, vector binary"))
 
-    def run(batches):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
         for whole in whole_groups(batches, ["list", "left_block", "right_block"]):
-            yield from each_group(whole, ["list", "left_block", "right_block"], lambda g: nearest(g, k))
-
-    met = blocked(listed(asked, lambda v: centroids.within(v, read_factor)), listed(stored, lambda v: centroids.lists(v, COPY_FACTOR, COPIES)), "list", BLOCK)
+            held += each_group(whole, ["list", "left_block", "right_block"], lambda g: nearest(g, k))
+            if sum(map(len, held)) > HELD // 2:
+                held = [best(held, k)]
+                if len(held[0]) > HELD // 4:
+                    yield held.pop()
+        if held:
+            yield best(held, k)
+
+    met = blocked(listed(asked, lambda v: centroids.within(v, factor)), listed(stored, lambda v: centroids.lists(v, COPY_FACTOR, COPIES)), "list", BLOCK)
     found = met.mapInPandas(run, "query_id long, vec_id long, score double").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedkit.llm.arrays import LOWER, chunks, mix, running_sums, span_hashes, word_spans
 from feedkit.llm.frames import documents, map_texts
-from feedkit.llm.sampling import fold, labelled_sample
+from feedkit.llm.sampling import fold, trained
 
 #: Words are hashed into so many rows of the vector table; collisions share a row.
 VOCABULARY = 1 << 14
@@ -148,6 +148,6 @@ def score_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document; a third of the ids is held out of training."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    model = train(*labelled_sample(docs, labels.where(fold(3) != 1), "quality", TRAINING_ROWS))
+    model = trained(docs, labels.where(fold(3) != 1), "quality", TRAINING_ROWS, train)
     scored = score_quality(docs, model)
     return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from feedkit.llm.arrays import LOWER, chunks, running_sums, span_hashes, word_spans
 from feedkit.llm.frames import documents, map_texts
-from feedkit.llm.sampling import fold, labelled_sample
+from feedkit.llm.sampling import fold, trained
 
 WINDOW = 48
 #: Labelled documents that train the classifier at most.
@@ -214,6 +214,6 @@ def score_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document; a quarter of the ids is held out of training."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    model = train(*labelled_sample(docs, labels.where(fold(4) != 2), "toxic", TRAINING_ROWS))
+    model = trained(docs, labels.where(fold(4) != 2), "toxic", TRAINING_ROWS, train)
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import base64
 import os
+import random
 import re
 from hashlib import sha256
 
 import pytest
 
 from feedkit.llm import bpe, fuzzy_passages, line_rules, near_duplicates, packing, repeated_bytes
+from feedkit.llm.arrays import word_hashes
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -85,6 +87,33 @@ def test_passages_made_of_common_phrases_are_found(odd_documents, prose):
     assert set(found) == {16} and found[16]["n_words"] >= 60 and 15 in found[16]["sources"]
 
 
+def test_passages_with_changed_words_are_found(odd_documents, prose):
+    texts = []
+    for i in range(60):
+        words, rng = prose(i, 60).split(), random.Random(i)
+        texts.append(f"{prose(i + 100, 80)} {' '.join(words)} {prose(i + 200, 80)}")
+        for k in rng.sample(range(60), 3):
+            words[k] = f"changed{k}"
+        texts.append(f"{prose(i + 300, 80)} {' '.join(words)} {prose(i + 400, 80)}")
+    held = {r["doc_id"] for r in fuzzy_passages.repeated_passages(odd_documents(texts)).collect()}
+    assert len(held) >= 57 and all(i % 2 for i in held)
+
+
+def test_columns_may_have_any_name(spark):
+    docs = spark.createDataFrame([(1, "one two three", 5, "a")], "doc_id long, text string, cuts int, row string")
+    spans = spark.createDataFrame([(1, 4, 8)], "doc_id long, start int, end int")
+    assert [tuple(r) for r in fuzzy_passages.without_passages(docs, spans).collect()] == [(1, "one three", 5, "a")]
+
+
+def test_words_whose_power_sums_cancel_out_stay_apart(tokenizers):
+    # A Thue-Morse word and its complement have equal sums of powers modulo 2^64.
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    texts = [word, word.translate(str.maketrans("ab", "ba"))]
+    path = os.path.join(tokenizers, "byte_bpe_50k.json")
+    assert [bpe.decode(ids, path).decode() for ids in bpe.encoded(texts, path)] == texts
+    assert len(set(word_hashes([t.encode() for t in texts])[0].tolist())) == 2
+
+
 def test_line_rules_reject_what_frequent_lines_leave_empty(odd_documents, prose):
     menu = prose(50, 30)
     found = rows_by_id(line_rules.judge_lines(odd_documents([*(menu + f"\n{prose(i, 4)}" for i in range(12)), menu + "\n" + prose(99, 200), "so it goes on and " * 20, prose(98, 60)]), host="source"))
@@ -137,8 +166,6 @@ def test_ids_equal_the_libraries_and_decode_to_the_text(odd_documents, prose, to
 
 
 def test_sequences_are_gapless_and_near_the_bound(spark):
-    import random
-
     rng = random.Random(3)
     lengths = [rng.choice([rng.randint(1, 100), 60, 100]) for _ in range(3000)]
     pieces = spark.createDataFrame([(i, n, "x") for i, n in enumerate(lengths)], "doc_id long, length int, offset string")
