@@ -37,8 +37,8 @@ from feedkit.llm.frames import documents, map_texts, saved
 RANGE = 1 << 16
 #: Fragments joined by one task in each turn.
 FAN_IN = 16
-#: Links of a block of documents.
-BLOCK = 2_000_000
+#: Links of a block of documents, and documents that a task holds at once.
+BLOCK, DOCUMENTS = 1_000_000, 1000
 # Byte-level BPE starts afresh where white space follows something else, the other tokenizer where a space does.
 _A_CUT, _B_CUT = re.compile(r"(?<=\S)[ \n]"), re.compile(r"(?<=[^ ]) (?=.)", re.DOTALL)
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -207,7 +207,7 @@ def _short(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
 
         return packed(aligned(), 0)
 
-    return map_texts(docs, RESULT, run)
+    return map_texts(docs, RESULT, run, most_rows=DOCUMENTS)
 
 
 def ranges(text: str, size: int) -> list[tuple[int, int, int, int]]:
@@ -262,7 +262,7 @@ def _long(docs: DataFrame, a_path: str, b_path: str, size: int) -> DataFrame:
     while most > 0:
         held = held.groupBy("doc", F.floor(F.col("part") / FAN_IN).cast("int").alias("next")).applyInPandas(join, held.schema)
         most //= FAN_IN
-    return map_texts(held, RESULT, finish, reads=("fragment",))
+    return map_texts(held, RESULT, finish, reads=("fragment",), most_rows=FAN_IN)
 
 
 def align_tokenizers(docs: DataFrame, a_path: str, b_path: str, size: int = RANGE) -> DataFrame:

@@ -34,13 +34,15 @@ def map_texts(
     compute: Callable[..., tuple[np.ndarray | None, Sequence]],
     keep: Sequence[str] = ("doc_id",),
     reads: Sequence[str] = ("text",),
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Rows computed from whole texts, batch by batch.
 
     ``compute`` gets a batch's columns in ``reads`` as lists and returns, for
     each row that it makes, the index of the row it is made from, and the
     columns of ``schema``; None stands for one row per input row, in order.
-    The columns in ``keep`` are carried over unchanged.
+    The columns in ``keep`` are carried over unchanged.  ``most_rows`` splits
+    batches, for results that are large.
     """
     ship_package(docs.sparkSession)
     docs = docs.select(*dict.fromkeys([*keep, *reads]))
@@ -50,9 +52,7 @@ def map_texts(
     keep, reads, names = list(keep), list(reads), out.names
 
     def run(batches):
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(i, most_rows) for b in batches for i in range(0, b.num_rows, most_rows or b.num_rows)):
             rows, columns = compute(*(batch.column(c).to_pylist() for c in reads))
             kept = [batch.column(k) if rows is None else batch.column(k).take(pa.array(rows, pa.int64())) for k in keep]
             made = [c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, types, strict=True)]
