@@ -93,23 +93,10 @@ def recreate_generations(imp: FeedImport, target: str) -> DataFrame:
     return recs.join(F.broadcast(gens), "task_id")
 
 
-def latest_per_key(imp: FeedImport, targets: list[str], keys: list[str], task_log: DataFrame, value_cols: list[str]) -> DataFrame:
-    """One current row per key over passing tasks of several targets.
-
-    The winner has the latest task start, then the larger task id, then the
-    larger record number.  Candidates are first reduced per key with a
-    ``max_by`` aggregate (map-side partial), never windowed over whole keys.
-    """
-    parts = []
-    for t in targets:
-        parts.append(passing_records(imp, t).select("task_id", "record_no", *keys, *value_cols))
-    recs = reduce(lambda a, b: a.unionByName(b), parts)
-    starts = task_log.select("task_id", "start_time").dropDuplicates(["task_id"])
-    recs = recs.join(starts, "task_id", "left")
-    order = F.struct(F.col("start_time"), F.col("task_id"), F.col("record_no"))
-    payload = F.struct(*[F.col(c) for c in value_cols], F.col("task_id"))
-    best = recs.groupBy(*keys).agg(F.max_by(payload, order).alias("_w"))
-    return best.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in value_cols], F.col("_w.task_id").alias("task_id"))
+def dated_records(imp: FeedImport, targets: list[str], task_log: DataFrame, columns: list[str]) -> DataFrame:
+    """Typed records of passing tasks of several targets, with ``task_id, record_no`` and their task's ``start_time``."""
+    records = reduce(lambda a, b: a.unionByName(b), [passing_records(imp, t).select("task_id", "record_no", *columns) for t in targets])
+    return records.join(task_log.select("task_id", "start_time").dropDuplicates(["task_id"]), "task_id", "left")
 
 
 def pending_fill(imp: FeedImport, ledger: DataFrame, step: str, pattern: str) -> tuple[DataFrame, dict[str, DataFrame]]:

@@ -408,6 +408,24 @@ class FeedImport:
         return self.parse_feeds
 
 
+def staged_lines(imp: FeedImport, target: str) -> DataFrame:
+    """Staged text of a whole-line feed, line by line: the columns of ``imp.lines`` but ``raw``, and the target's.
+
+    Nothing is looked up in other lines, so the lines may be a stream.
+    """
+    feed = imp.config.feed_of_target(target)
+    if not feed.whole_line:
+        raise ValueError(f"{target}: records of {feed.import_name} may span lines")
+    lines = R.decoded_lines(imp.lines.where(F.col("import_name") == feed.import_name), feed)
+    kept = [c for c in lines.columns if c != "text"]
+    lines = lines.select(*kept, imp.line_text(feed, F.col("text")).alias("c0"))
+    reached = route_predicate(imp.config.route_of(target))
+    columns = imp.config.columns_of(target)
+    lines = lines if reached is None else lines.where(reached)
+    staged = lines.select(*kept, *(value_expr(c, feed).alias(c.target_column) for c in columns))
+    return reduce(lambda rows, c: rows.where(F.expr(c.row_filter)) if c.row_filter else rows, columns, staged)
+
+
 _IMPORTS: dict[tuple, FeedImport] = {}
 _ZONE_TABLES = ("raw_lines", "landed_files", "feed_sources", "feed_routes", "column_maps", "regex_rules")
 

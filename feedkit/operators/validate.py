@@ -119,19 +119,21 @@ def lookup_parent(imp: FeedImport, col: ColumnMap, filtered: bool) -> DataFrame:
     )
 
 
+def missing_values(imp: FeedImport, target: str, col: ColumnMap, *, filtered: bool, only: DataFrame | None = None) -> DataFrame:
+    """A column's values missing from its lookup in the same task: ``task_id, value, n_rows``; ``only`` limits tasks and values."""
+    child = imp.staged(target).select("task_id", F.col(col.target_column).alias("value")).filter(F.col("value").isNotNull())
+    if only is not None:
+        child = child.join(only, ["task_id", "value"], "left_semi")
+    counts = child.groupBy("task_id", "value").agg(F.count(F.lit(1)).alias("n_rows"))
+    return counts.join(lookup_parent(imp, col, filtered), ["task_id", "value"], "left_anti")
+
+
 def lookup_report(imp: FeedImport, targets: list[str] | None = None, *, filtered: bool = False) -> DataFrame:
     """Distinct staged values missing from their lookup in the same task, as text."""
     parts = []
     for t in imp.staged_targets(targets):
         for c in lookup_columns(imp, t):
-            child = (
-                imp.staged(t)
-                .select("task_id", F.col(c.target_column).alias("value"))
-                .filter(F.col("value").isNotNull())
-                .groupBy("task_id", "value")
-                .agg(F.count(F.lit(1)).alias("n_rows"))
-            )
-            missing = child.join(lookup_parent(imp, c, filtered), ["task_id", "value"], "left_anti")
+            missing = missing_values(imp, t, c, filtered=filtered)
             parts.append(
                 missing.select("task_id", F.lit(t).alias("target_table"), F.lit(c.target_column).alias("target_column"), "value", "n_rows")
             )

@@ -24,6 +24,7 @@ from feedkit.session import apply_settings, checkpoint_dir
 from feedkit.sinks import Slices, TableStore, append_tasks_by_name
 from feedkit.sources import records as R
 from feedkit.sources.landing import LandingZone
+from feedkit.upserts import CurrentTable
 
 OFFICE_TARGETS = ["market.office_a", "market.office_b", "market.office_c"]
 AS_OF = "2026-07-01 00:00:00"
@@ -467,12 +468,18 @@ def publish_task_overwrite(spark: SparkSession, data_dir: str, target: str = "ta
     return published.read().select("task_id", *cols)
 
 
-def publish_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_latest_per_key(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """One current office figure per municipality, class and year, merged into the table kept in the folder ``table``.
+
+    The newest task's value wins, then the larger task id and record number.
+    Merging the same tasks again changes nothing.
+    """
     z = zone(spark, data_dir)
-    imp = staging.from_landing(z)
-    values = ["vacancy_pct", "prime_rent", "avg_rent", "net_absorption"]
-    out = publish.latest_per_key(imp, OFFICE_TARGETS, ["code", "market_type", "year"], z.task_log, values)
-    return out.select("code", "market_type", "year", *values, "task_id")
+    keys, values = ["code", "market_type", "year"], ["vacancy_pct", "prime_rent", "avg_rent", "net_absorption"]
+    load = publish.dated_records(staging.from_landing(z), OFFICE_TARGETS, z.task_log, [*keys, *values])
+    current = CurrentTable(spark, table or _run_folder(spark, "current"), load.schema, keys, ["start_time", "task_id", "record_no"])
+    current.merge(load)
+    return current.read().select(*keys, *values, "task_id")
 
 
 def publish_pending(spark: SparkSession, data_dir: str, step: str = "fill_table", target_like: str = "registry.%") -> DataFrame:

@@ -120,6 +120,16 @@ def append_tasks_by_name(staged: DataFrame, table: str, tasks: list[int] | None
     append_by_name(load.drop("task_id"), table)
 
 
+def stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table in a folder, or None if nothing has been stored there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class Slices:
     """Rows stored per task (or per other keys) in one folder; storing a task again replaces its rows.
 
@@ -135,12 +145,7 @@ class Slices:
         self.keys = list(keys)
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/commits")
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
+        return stored(self.spark, f"{self.path}/commits")
 
     def replace(self, rows: DataFrame, covered: DataFrame) -> None:
         """Make ``rows`` all that is stored for the keys in ``covered``; other keys keep theirs."""

@@ -50,7 +50,7 @@ def split_record(text: str, delim: str) -> list[str | None]:
 
 
 def assemble(lines: list[tuple[int, str]]) -> tuple[list[tuple[int, str]], bool]:
-    """Group (line_no, text) into records; also whether a quote is left open at the end."""
+    """Group (line_no, text) into records; also whether a quote is left open at the end, where only the record's first line counts."""
     out, buf, first, open_q = [], [], None, False
     for ln, text in lines:
         if not buf:
@@ -61,7 +61,7 @@ def assemble(lines: list[tuple[int, str]]) -> tuple[list[tuple[int, str]], bool]
             out.append((first, "\n".join(buf)))
             buf = []
     if buf:
-        out.append((first, "\n".join(buf)))
+        out.append((first, buf[0]))
     return out, open_q
 
 
