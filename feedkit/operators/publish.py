@@ -199,28 +199,9 @@ def typed_orphans(imp: FeedImport, child: str, column: str, parent: str, parent_
     return ch.groupBy("v").agg(F.count(F.lit(1)).alias("n_rows")).join(pa, "v", "left_anti").withColumnRenamed("v", column)
 
 
-def require_casts(imp: FeedImport, target: str, limit: int = 20) -> None:
-    """Strict mode: raise when any staged value of the target does not cast, naming where."""
-    cols = imp.config.columns_of(target)
-    wide = imp.staged(target)
-    bad = None
-    for c in cols:
-        _, ok = cast_text(F.col(c.target_column), c.target_type)
-        rows = wide.filter(~ok).select("task_id", "file_id", "record_no", F.lit(c.target_column).alias("column"),
-                                      F.col(c.target_column).alias("value"))
-        bad = rows if bad is None else bad.unionByName(rows)
-    found = bad.limit(limit).collect() if bad is not None else []
-    if found:
-        where = ", ".join(f"task {r['task_id']} record {r['record_no']} {r['column']}={r['value']!r}" for r in found)
-        raise ValueError(f"{target}: values that do not cast: {where}")
-
-
-def require_foreign_keys(checks: DataFrame) -> None:
-    """Raise when a foreign-key check has orphans or a non-unique parent (the set_fk step fails)."""
-    failed = checks.filter(~F.col("ok")).collect()
-    if failed:
-        raise ValueError(
-            "foreign keys do not hold: "
-            + ", ".join(f"{r['child_table']}.{r['child_column']} -> {r['parent_table']}.{r['parent_column']} "
-                        f"({r['n_orphan_rows']} orphan rows, parent unique: {r['parent_unique']})" for r in failed)
-        )
+def failed_casts(imp: FeedImport, target: str) -> DataFrame:
+    """Staged values of a target that don't cast to their declared type, with where they are."""
+    columns, staged = imp.config.columns_of(target), imp.staged(target)
+    bad = [F.when(~cast_text(F.col(c.target_column), c.target_type)[1], F.struct(F.lit(c.target_column).alias("column"), F.col(c.target_column).alias("value"))) for c in columns]
+    found = F.explode(F.filter(F.array(*bad), lambda x: x.isNotNull())).alias("bad")
+    return staged.select(*KEY, found).select(*KEY, "bad.*")

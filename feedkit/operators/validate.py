@@ -217,19 +217,22 @@ def checked_records(imp: FeedImport, target: str) -> DataFrame:
     return wide.select(*KEY, *[f"`{c.target_column}`" for c in cols], arr.alias("reasons"))
 
 
+def quarantined(checked: DataFrame, target: str) -> DataFrame:
+    """Those of a target's checked records that fail a check."""
+    return checked.filter(F.size("reasons") > 0).select(*KEY, F.lit(target).alias("target_table"), "reasons")
+
+
 def quarantine(imp: FeedImport, targets: list[str] | None = None) -> DataFrame:
     """Staged records with at least one failed check, and the checks they fail."""
-    parts = [
-        checked_records(imp, t).filter(F.size("reasons") > 0).select(*KEY, F.lit(t).alias("target_table"), "reasons")
-        for t in imp.staged_targets(targets)
-    ]
+    parts = [quarantined(checked_records(imp, t), t) for t in imp.staged_targets(targets)]
     return _union(parts) or imp.spark.createDataFrame([], QUARANTINE_SCHEMA)
 
 
-def clean_records(imp: FeedImport, target: str) -> DataFrame:
+def clean_records(imp: FeedImport, target: str, checked: DataFrame | None = None) -> DataFrame:
     """Records of a target that pass every check, with typed values: what the quarantine leaves for publishing."""
+    checked = checked_records(imp, target) if checked is None else checked
     typed = [cast_text(F.col(c.target_column), c.target_type)[0].alias(c.target_column) for c in imp.config.columns_of(target)]
-    return checked_records(imp, target).filter(F.size("reasons") == 0).select(*KEY, *typed)
+    return checked.filter(F.size("reasons") == 0).select(*KEY, *typed)
 
 
 def check_constraints(imp: FeedImport, targets: list[str]) -> DataFrame:

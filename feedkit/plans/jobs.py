@@ -9,6 +9,7 @@ defaults used by the service's own runs.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from feedkit.functions.text import only_json
-from feedkit.functions.types import cast_text
+from feedkit.functions.types import require_supported
 from feedkit.operators import audit, landing, publish, staging, validate
 from feedkit.operators.staging import FeedImport
 from feedkit.plans import runs
@@ -43,6 +44,15 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def require_none(faults: DataFrame, what: str, named: int = 20) -> None:
+    """Raise a ValueError that counts the faults and names the first few."""
+    first = faults.limit(named + 1).collect()
+    if first:
+        n = len(first) if len(first) <= named else faults.count()
+        rest = f"; and {n - named} more" if n > named else ""
+        raise ValueError(f"{what} ({n}): " + "; ".join(str(r.asDict()) for r in first[:named]) + rest)
+
+
 # -- import and staging -------------------------------------------------------
 
 
@@ -89,13 +99,20 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.project_columns(zone(spark, data_dir).column_maps)
 
 
-def type_alias_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def type_alias_resolution(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The engine's type of each declared column type; ``strict`` refuses a configuration with an unsupported one."""
+    if strict:
+        require_supported(zone(spark, data_dir).config.columns)
     return audit.type_resolution(zone(spark, data_dir).column_maps)
 
 
-def config_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def config_validation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Rules, column maps and routes that cannot work; ``strict`` raises if there are any."""
     z = zone(spark, data_dir)
-    return audit.config_problems(z.feed_sources, z.feed_routes, z.column_maps, z.regex_rules)
+    problems = audit.config_problems(z.feed_sources, z.feed_routes, z.column_maps, z.regex_rules)
+    if strict:
+        require_none(problems, "the configuration can't work")
+    return problems
 
 
 def lookup_dependency_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,9 +224,12 @@ def filter_rows(spark: SparkSession, data_dir: str, target: str = "energy.readin
     return imp.staged(target).drop("task_id")
 
 
-def cast_types(spark: SparkSession, data_dir: str, target: str = "energy.readings") -> DataFrame:
-    """Staged readings cast to declared types; failed values NULL and flagged."""
-    return publish.typed(importer(spark, data_dir), target).drop("task_id")
+def cast_types(spark: SparkSession, data_dir: str, target: str = "energy.readings", strict: bool = False) -> DataFrame:
+    """Staged readings cast to declared types; failed values are NULL and flagged, or raise if ``strict``."""
+    imp = importer(spark, data_dir)
+    if strict:
+        require_none(publish.failed_casts(imp, target), f"values of {target} don't cast")
+    return publish.typed(imp, target).drop("task_id")
 
 
 def stage_task(spark: SparkSession, data_dir: str, target: str = "market.office_a") -> DataFrame:
@@ -229,7 +249,12 @@ def stage_task(spark: SparkSession, data_dir: str, target: str = "market.office_
 
 
 def regex_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validate.regex_report(importer(spark, data_dir))
+    """Values that break their column's rule, stored by task and target and read back."""
+    imp = importer(spark, data_dir)
+    stored = Slices(spark, _run_folder(spark, "reports"), ("task_id", "target_table"))
+    report = validate.regex_report(imp)
+    stored.replace(report, runs.task_targets(imp, runs.task_outcomes(imp)))
+    return stored.read().select(*report.columns)
 
 
 def regex_report_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,12 +306,29 @@ def quality_gate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records failing a check, with the checks they fail, in a quarantine table; only the others are published."""
+    """Records failing a check, with the checks they fail, in a quarantine table; only the others are published.
+
+    Each target's records are checked once and stored, then split.
+    """
     imp = importer(spark, data_dir)
-    store = TableStore.for_run(spark)
-    store.append(validate.quarantine(imp), "quarantine.records")
-    for t in imp.staged_targets():
-        store.append(validate.clean_records(imp, t), t)
+    store, folder = TableStore.for_run(spark), _run_folder(spark, "checked")
+    targets = imp.staged_targets()
+    for t in [*targets, "quarantine.records"]:
+        store.ensure_namespace(t)
+
+    # The parse is stored before the first thread starts.
+    records = {t: validate.checked_records(imp, t) for t in targets}
+
+    def split(target: str) -> DataFrame:
+        path = f"{folder}/{target}"
+        records[target].write.parquet(path)
+        checked = spark.read.parquet(path)
+        store.append(validate.clean_records(imp, target, checked), target)
+        return validate.quarantined(checked, target)
+
+    with ThreadPoolExecutor(runs.JOBS_AT_A_TIME) as pool:
+        bad = list(pool.map(split, targets))
+    store.append(_union(bad) if bad else spark.createDataFrame([], validate.QUARANTINE_SCHEMA), "quarantine.records")
     return store.read("quarantine.records")
 
 
@@ -371,13 +413,21 @@ def encoding_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.encoding_problems(z.config, z.raw_lines)
 
 
-def enforce_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def enforce_foreign_key(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Owner ids of published parcels that no published owner has; ``strict`` raises if there are any."""
     imp = importer(spark, data_dir)
-    return publish.typed_orphans(imp, "registry.parcels", "owner_id", "registry.owners", "owner_id")
+    orphans = publish.typed_orphans(imp, "registry.parcels", "owner_id", "registry.owners", "owner_id")
+    if strict:
+        require_none(orphans, "parcels have unknown owners")
+    return orphans
 
 
-def set_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish.foreign_key_checks(importer(spark, data_dir))
+def set_foreign_keys(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every lookup checked as a foreign key between published tables; ``strict`` raises if one doesn't hold."""
+    checks = publish.foreign_key_checks(importer(spark, data_dir))
+    if strict:
+        require_none(checks.where("not ok"), "foreign keys don't hold")
+    return checks
 
 
 def refresh_reports(spark: SparkSession, data_dir: str, import_name: str = "parcel_registry", target_like: str = "registry.%") -> DataFrame:
@@ -501,12 +551,13 @@ def write_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(parts).filter(F.col("n_rows") > 0)
 
 
-def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: str = AS_OF, strict: bool = False) -> DataFrame:
     """Due feeds imported from the files landed since their last update.
 
     The import run stores staged tables, reports, queued steps and each task's
     own outcome, and a copy of the feed table with every due feed's
-    last_update stamped to the day of ``as_of``.
+    last_update stamped to the day of ``as_of``.  With ``strict``, tasks whose
+    import failed raise an error once all others are stored.
     """
     z = zone(spark, data_dir)
     due = audit.due_sources(z.feed_sources, as_of).join(z.feed_sources.select("import_name", "last_update"), "import_name")
@@ -520,6 +571,8 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
         "last_update", F.when(F.col("_due"), F.to_date(F.lit(as_of))).otherwise(F.col("last_update"))
     ).drop("_due")
     stamped.write.parquet(f"{run.root}/feed_sources")
+    if strict:
+        require_none(run.outcomes.read().where("status = 'error'"), "imports failed")
     reached, failed = [], []
     for t in imp.staged_targets():
         reached.append(imp.routed(t).select("file_id", "record_no"))
