@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedkit.llm import bpe
+from feedkit.llm.arrays import chunks
 from feedkit.llm.frames import documents, map_texts, saved
 
 #: Characters of a range; longer documents are encoded in several tasks.
@@ -153,8 +154,9 @@ def _lengths(path: str) -> np.ndarray:
 def encoded(texts: list[tuple[str, str]], a_path: str, b_path: str) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
     """Ids of both tokenizers for pairs of texts, the second without its first space; whether the second's bytes are the text's."""
     model, pieces = _pieces(b_path)
-    firsts = bpe.encoded([a for a, _ in texts], a_path)
-    for a, (_, text) in zip(firsts, texts, strict=True):
+    # A few texts at a time, as both encoders need many times the text's size in between.
+    few = [texts[i:j] for i, j in chunks([a for a, _ in texts], 1 << 17)]
+    for a, text in ((a, text) for part in few for a, (_, text) in zip(bpe.encoded([a for a, _ in part], a_path), part, strict=True)):
         b = model.encode(text, num_threads=1)
         yield a.astype(np.int64), np.array(b, np.int64), b"".join(map(pieces.__getitem__, b)) == b" " + text.encode()
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from feedkit.llm.arrays import LOWER, chunks, mix, ranges, safe_hashes, sampled, shingles, whole_groups, word_spans
 from feedkit.llm.frames import documents, map_texts, saved
 
-SEED, WINDOW = 6, 20
+SEED, WINDOW = 6, 16
 #: Least length of a passage, in words, and of a part of it shared with one document.
 PASSAGE, PART = 50, 20
 #: Bytes around a chain that the alignment may extend into.
@@ -116,7 +116,7 @@ def best_chains(start: np.ndarray, end: np.ndarray, at: np.ndarray, at_end: np.n
 
 
 def chain_matches(rows: pd.DataFrame) -> pd.DataFrame:
-    """Chains of seeds, from the matches of whole document pairs sorted by word."""
+    """Chains of at least two seeds, from the matches of whole document pairs sorted by word."""
     doc, other, word, at = (rows[c].to_numpy() for c in ("doc_id", "other", "word", "at_word"))
     # Matches that continue on one diagonal are one segment.
     new = np.append(True, (doc[1:] != doc[:-1]) | (other[1:] != other[:-1]) | (at[1:] - word[1:] != at[:-1] - word[:-1]) | (word[1:] - word[:-1] > PASSAGE))
@@ -131,6 +131,7 @@ def chain_matches(rows: pd.DataFrame) -> pd.DataFrame:
         i, j = first[a:b], last[a:b]
         ends += [(i[c[0]], j[c[-1]]) for c in best_chains(word[i], word[j] + SEED, at[i], at[j] + SEED)]
     i, j = np.array(ends).T
+    i, j = i[i != j], j[i != j]
     offset, at_offset = rows["offset"].to_numpy(), rows["at_offset"].to_numpy()
     return pd.DataFrame({"doc_id": doc[i], "other": other[i], "word": word[i], "start": offset[i], "end": offset[j], "at": at_offset[i], "at_end": at_offset[j]})
 
