@@ -77,26 +77,27 @@ class Groups:
 
 
 @lru_cache(maxsize=None)
-def _marked(side: str, n: int) -> list[str]:
-    """Every id followed by a comma, and by the mark that ends its side of a group."""
-    return [f"{i}{mark}" for i in range(n) for mark in (",", side)]
+def _marked(bits: int) -> list[str]:
+    """Ids of up to so many bits, each followed by a comma, and by the marks that end the first and the second side of a group."""
+    return [f"{i}{mark}" for i in range(1 << bits) for mark in ",|;"]
 
 
 def closed(a: Tokens, b: Tokens) -> Groups:
     """The groups of tokens that begin and end at the same bytes."""
     if not len(a.ids):
         return Groups()
-    ends = np.intersect1d(a.ends, b.ends, assume_unique=True)
+    at = np.searchsorted(b.ends, a.ends)
+    same = b.ends[at] == a.ends
+    ends = a.ends[same]
     # Between two neighbouring ends lies the overlap of exactly one token of either side.
-    every = np.union1d(a.ends, b.ends)
+    every = np.concatenate([a.ends[~same], b.ends])
+    every.sort(kind="stable")
     links = a.ids[np.searchsorted(a.ends, every)] << 32 | b.ids[np.searchsorted(b.ends, every)]
     group = [np.searchsorted(ends, side.ends) for side in (a, b)]
-    words = []
-    for side, g, mark in ((a, group[0], "|"), (b, group[1], ";")):
-        names = _marked(mark, 1 << int(side.ids.max()).bit_length())
-        words += map(names.__getitem__, (2 * side.ids + np.append(g[1:] != g[:-1], True)).tolist())
+    marks = [3 * side.ids + mark * np.append(g[1:] != g[:-1], True) for side, g, mark in ((a, group[0], 1), (b, group[1], 2))]
     order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
-    return Groups("".join(map(words.__getitem__, order.tolist())), len(ends), links)
+    names = _marked(int(max(a.ids.max(), b.ids.max())).bit_length())
+    return Groups("".join(map(names.__getitem__, np.concatenate(marks)[order].tolist())), len(ends), links)
 
 
 @dataclass(frozen=True)
