@@ -10,11 +10,10 @@ most anchors occur once and most shared stretches are equal throughout, which
 settles them.  Only stretches that share an anchor and differ are compared by
 their bytes.
 
-That comparison sorts the suffixes, up to ``size`` bytes, with ties in text
-order.  The longest previous factor of a suffix is its longer match with the
-previous or the next suffix that starts earlier in the corpus.  It reaches
-``size`` exactly if the left neighbour is equal so far, as ties are in text
-order and equal suffixes to the right start later.
+That comparison sorts the suffixes, up to ``size`` bytes, and builds the array
+of longest previous factors.  The earlier suffix that shares most with a given
+one is its nearest neighbour in suffix order, on one side or the other, that
+starts earlier in the corpus.  Where that match has ``size`` bytes, they go.
 """
 
 from __future__ import annotations
@@ -28,6 +27,8 @@ from feedkit.llm.arrays import chunks, ranges, running_sums, sampled, span_hashe
 from feedkit.llm.frames import documents, map_texts, saved
 
 ANCHOR_BYTES = 24
+#: Suffixes that are compared byte by byte at a time.
+COMPARED_AT_A_TIME = 1 << 16
 
 
 def stretches(texts: list[bytes | None], size: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
@@ -63,19 +64,46 @@ def later_copies(keys: list[np.ndarray], doc: np.ndarray, start: np.ndarray) ->
     return order, (doc[order] != doc[order][first]) | (start[order] != start[order][first])
 
 
+def smaller_before(numbers: list[int]) -> np.ndarray:
+    """For each place, the nearest one before it that holds a smaller number; -1 where there is none."""
+    found: list[int] = []
+    for i, number in enumerate(numbers):
+        near = i - 1
+        while near >= 0 and numbers[near] > number:
+            near = found[near]
+        found.append(near)
+    return np.array(found, np.int64)
+
+
+def longest_previous_factors(suffixes: np.ndarray) -> np.ndarray:
+    """For suffixes in corpus order, one a row: how many leading bytes each shares with an earlier one at most.
+
+    The last byte of every row closes it and isn't compared.
+    """
+    order = np.argsort(suffixes.view(f"S{suffixes.shape[1]}").ravel(), kind="stable")
+    longest = np.zeros(len(order), np.int64)
+    before = smaller_before(order.tolist())
+    after = len(order) - 1 - smaller_before(order[::-1].tolist())[::-1]
+    for near in (before, np.where(after < len(order), after, -1)):
+        matched = np.flatnonzero(near >= 0)
+        for i in range(0, len(matched), COMPARED_AT_A_TIME):
+            part = matched[i : i + COMPARED_AT_A_TIME]
+            same = suffixes[order[part]] == suffixes[order[near[part]]]
+            same[:, -1] = False
+            longest[order[part]] = np.maximum(longest[order[part]], same.argmin(axis=1))
+    return longest
+
+
 def repeated_windows(contexts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
     """Windows that have an earlier occurrence, for stretches in corpus order: index of the stretch and start in it."""
     lengths = np.fromiter(map(len, contexts), np.int64, len(contexts))
     begins = np.cumsum(lengths) - lengths
     data = np.frombuffer(b"".join(contexts), np.uint8)
     starts = ranges(begins, lengths - size + 1)
-    found = []
     # A closing byte keeps trailing zeros significant in numpy's strings.
     suffixes = np.ones((len(starts), size + 1), np.uint8)
     suffixes[:, :size] = np.lib.stride_tricks.sliding_window_view(data, size)[starts]
-    suffixes = suffixes.view(f"S{size + 1}").ravel()
-    order = np.argsort(suffixes, kind="stable")
-    found = np.sort(starts[order[1:][suffixes[order[1:]] == suffixes[order[:-1]]]])
+    found = starts[longest_previous_factors(suffixes) == size]
     text = np.searchsorted(begins, found, side="right") - 1
     return text, found - begins[text]
 

@@ -8,6 +8,7 @@ import random
 import re
 from hashlib import sha256
 
+import numpy as np
 import pytest
 
 from feedkit.llm import bpe, fuzzy_passages, line_rules, near_duplicates, packing, repeated_bytes
@@ -50,6 +51,18 @@ def test_near_duplicates_equal_all_pairs(odd_documents, copies):
             assert (r["n_shingles"], r["component_id"], r["kept"]) == (len(sets[r["doc_id"]]), group[r["doc_id"]], group[r["doc_id"]] == r["doc_id"])
 
 
+def test_longest_previous_factors_equal_all_pairs():
+    rng = random.Random(8)
+    rows = [bytes(rng.choices([0, 7], k=6)) for _ in range(60)]
+
+    def shared(a: bytes, b: bytes) -> int:
+        return next((i for i, (x, y) in enumerate(zip(a, b, strict=True)) if x != y), len(a))
+
+    want = [max((shared(a, b) for b in rows[:i]), default=0) for i, a in enumerate(rows)]
+    suffixes = np.frombuffer(b"".join(r + b"\x01" for r in rows), np.uint8).reshape(len(rows), 7)
+    assert repeated_bytes.longest_previous_factors(suffixes).tolist() == want
+
+
 def test_repeated_bytes_equal_a_scan_of_all_windows(odd_documents, copies):
     docs = odd_documents(copies)
     found = rows_by_id(repeated_bytes.remove_repeats(docs, size=100).where("doc_id is not null"))
