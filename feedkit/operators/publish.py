@@ -93,6 +93,24 @@ def recreate_generations(imp: FeedImport, target: str) -> DataFrame:
     return recs.join(F.broadcast(gens), "task_id")
 
 
+def changes_since_backup(imp: FeedImport, target: str, keys: list[str]) -> DataFrame:
+    """Rows by ``keys`` in which the current table and its backup differ: ``target_table``, keys, ``change, changed_columns``.
+
+    Of several records with equal keys in one generation, the last one counts.
+    NULL equals NULL.  Without a backup every row is added.
+    """
+    others = sorted(c.target_column for c in imp.config.columns_of(target) if c.target_column not in keys)
+    place = F.struct("file_id", "record_no")
+    last = [F.max_by(F.struct(*others), F.when(F.col("generation") == g, place)).alias(g) for g in ("current", "backup")]
+    rows = recreate_generations(imp, target).groupBy(*keys).agg(*last)
+    differing = [F.when(~F.col(f"current.{c}").eqNullSafe(F.col(f"backup.{c}")), F.lit(c)) for c in others]
+    change = F.when(F.col("backup").isNull(), "added").when(F.col("current").isNull(), "removed").otherwise("changed")
+    rows = rows.select(F.lit(target).alias("target_table"), *keys, change.alias("change"), F.array_compact(F.array(*differing)).alias("changed_columns"))
+    whole = F.col("change") != "changed"
+    rows = rows.where(whole | (F.size("changed_columns") > 0))
+    return rows.withColumn("changed_columns", F.when(whole, F.array().cast("array<string>")).otherwise(F.col("changed_columns")))
+
+
 def dated_records(imp: FeedImport, targets: list[str], task_log: DataFrame, columns: list[str]) -> DataFrame:
     """Typed records of passing tasks of several targets, with ``task_id, record_no`` and their task's ``start_time``."""
     records = reduce(lambda a, b: a.unionByName(b), [passing_records(imp, t).select("task_id", "record_no", *columns) for t in targets])

@@ -110,3 +110,9 @@ def office_figure_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     changed = reduce(lambda a, b: a | b, [~F.col(f"figures.{c}").eqNullSafe(F.col(f"before.{c}")) for c in FIGURES])
     versions = loads.where((F.col("turn") == 1) | changed)
     return versions.select(*key, "task_id", "valid_from", F.lead("valid_from").over(in_turn).alias("valid_to"), "figures.*")
+
+
+def generation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Office figures that the latest recreate of their table added, removed or changed, against the backup it left."""
+    imp = importer(spark, data_dir)
+    return reduce(lambda a, b: a.unionByName(b), [publish.changes_since_backup(imp, t, ["code", "year"]) for t in OFFICE_TARGETS])

@@ -147,6 +147,11 @@ class Slices:
     def _commits(self) -> DataFrame | None:
         return stored(self.spark, f"{self.path}/commits")
 
+    def covered(self) -> DataFrame | None:
+        """The keys that have been stored, also those without rows; None if nothing has been stored yet."""
+        commits = self._commits()
+        return None if commits is None else commits.select(*self.keys).distinct()
+
     def replace(self, rows: DataFrame, covered: DataFrame) -> None:
         """Make ``rows`` all that is stored for the keys in ``covered``; other keys keep theirs."""
         load = f"load-{uuid.uuid4().hex}"
