@@ -29,8 +29,10 @@ CHARSETS = {
     "CP1252": "windows-1252",
 }
 
-# A pre-import step of the form  grep -v 'REGEX' ...  drops matching lines.
-_GREP_DROP = re.compile(r"""grep\s+-v\s+(?:-E\s+)?'([^']*)'""")
+# Pre-import steps: grep -v 'REGEX' FILE > OTHER drops matching lines, mv OTHER FILE puts the result in place.
+_GREP_DROP = re.compile(r"""grep\s+-v\s+(?:-E\s+)?'([^']*)'(?:\s+[^\s;&|>]+)*(?:\s*>\s*[^\s;&|>]+)?""")
+_MOVE = re.compile(r"mv\s+[^\s;&|>]+\s+[^\s;&|>]+")
+_BETWEEN_STEPS = re.compile(r"(?:\s|;|&&)*")
 
 
 @dataclass(frozen=True)
@@ -66,11 +68,12 @@ class Feed:
 
     @property
     def drop_line_pattern(self) -> str | None:
-        """Regex of lines the pre-import step removes, if it is a line filter."""
-        if not self.pre_import_steps:
-            return None
-        m = _GREP_DROP.search(self.pre_import_steps)
-        return m.group(1) if m else None
+        """Regex of lines that the pre-import steps remove; other steps than line filters are refused."""
+        steps = self.pre_import_steps or ""
+        if not _BETWEEN_STEPS.fullmatch(_MOVE.sub("", _GREP_DROP.sub("", steps))):
+            raise ValueError(f"feed {self.import_name} declares unknown pre-import steps: {steps!r}")
+        patterns = _GREP_DROP.findall(steps)
+        return "|".join(f"(?:{p})" for p in patterns) if len(patterns) > 1 else next(iter(patterns), None)
 
     @property
     def jdbc_url(self) -> str:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from feedkit.operators import audit
+from feedkit.spec import Feed
 
 CM = "import_name string, target_table string, target_column string, target_type string, rgx_check_name string, lookup_table string, value_path string, column_order int"
 RT = "import_name string, target_table string, routing_key string, routing_key_path string"
@@ -52,3 +55,22 @@ def test_config_problems(spark):
         ("route", "nodot", "key_without_path"),
         ("route", "s.g", "unknown_feed"),
     }
+
+
+@pytest.mark.parametrize(
+    ("steps", "pattern"),
+    [
+        (None, None),
+        (" ", None),
+        ("grep -v '^#' raw > t && mv t raw", "^#"),
+        ("grep -v '^#; a && b' raw > t; mv t raw\ngrep -v -E '^$' raw > t && mv t raw", "(?:^#; a && b)|(?:^$)"),
+    ],
+)
+def test_pre_import_line_filters(steps, pattern):
+    assert Feed("f", pre_import_steps=steps).drop_line_pattern == pattern
+
+
+@pytest.mark.parametrize("steps", ["dos2unix raw", "grep -v '^#' raw | sort > t", "grep '^#' raw > t", "grep -v '^#' raw > t && rm raw"])
+def test_unknown_pre_import_steps_are_refused(steps):
+    with pytest.raises(ValueError, match="feed f declares unknown pre-import steps"):
+        _ = Feed("f", pre_import_steps=steps).drop_line_pattern
