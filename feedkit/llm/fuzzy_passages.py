@@ -197,6 +197,21 @@ def align(left: np.ndarray, right: np.ndarray, seeded: list[tuple[int, int]]) ->
     return [(s, e) for s, e, *_ in found if e - s >= PART]
 
 
+def hide_cut_words(hashes: np.ndarray, begin: np.ndarray, end: np.ndarray, first: np.ndarray, base: np.ndarray, start: np.ndarray, last: np.ndarray, side: int) -> None:
+    """Make the words at the edges of slices equal to no other, in place, where the text goes on beyond the edge.
+
+    Copies are sliced at the same places, so parts of words would be equal and
+    a passage could begin or end within a word, or even within a character.
+    """
+    before = np.minimum(start, MARGIN)
+    i, j = first[:-1], first[1:] - 1
+    goes_on = (start > MARGIN) & (begin[i] == base[:-1])
+    hashes[i[goes_on]] = side
+    # A slice that is shorter than asked for ends with its text.
+    goes_on = (base[1:] - 1 - base[:-1] == before + last + MARGIN - start) & (end[j] == base[1:] - 1)
+    hashes[j[goes_on]] = side
+
+
 def repeated_passages(docs: DataFrame, words: int = PASSAGE) -> DataFrame:
     """Passages of at least ``words`` words that an earlier document holds, exactly or with small changes.
 
@@ -252,6 +267,8 @@ def repeated_passages(docs: DataFrame, words: int = PASSAGE) -> DataFrame:
             for texts in (lefts[a:b], rights[a:b]):
                 data, begin, end, first = word_spans(texts)
                 sides.append((safe_hashes(LOWER[data], begin, end), begin, end, first, np.cumsum([0, *(len(t) + 1 for t in texts)])))
+            for side, (places, lasts) in enumerate(((starts, ends), (ats, at_ends))):
+                hide_cut_words(*sides[side], np.array(places[a:b]), np.array(lasts[a:b]), side)
             (own, begin, end, at, base), (others, begin2, _, at2, base2) = sides
             for k in range(b - a):
                 start, place = starts[a + k], ats[a + k]

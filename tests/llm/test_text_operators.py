@@ -112,6 +112,17 @@ def test_passages_with_changed_words_are_found(odd_documents, prose):
     assert len(held) >= 57 and all(i % 2 for i in held)
 
 
+def test_passages_of_long_words_are_cut_between_words(odd_documents, prose):
+    # A passage goes on beyond the bytes that are looked at around its chain of seeds.
+    long = [" ".join(f"{'é' * (20 + (i + k) % 9)}{w}" for k, w in enumerate(prose(i, 90).split())) for i in range(20)]
+    texts = [*long, *(f"{prose(i + 50, 40)} {t} {prose(i + 100, 40)}" for i, t in enumerate(long))]
+    spans = fuzzy_passages.repeated_passages(odd_documents(texts)).collect()
+    assert {r["doc_id"] for r in spans} == set(range(30, 50))
+    for r in spans:
+        whole = b" " + texts[r["doc_id"] - 10].encode() + b" "
+        assert not whole[r["start"] : r["start"] + 1].strip() and not whole[r["end"] + 1 : r["end"] + 2].strip()
+
+
 def test_columns_may_have_any_name(spark):
     docs = spark.createDataFrame([(1, "one two three", 5, "a")], "doc_id long, text string, cuts int, row string")
     spans = spark.createDataFrame([(1, 4, 8)], "doc_id long, start int, end int")
