@@ -7,8 +7,10 @@ from collections import Counter
 import pytest
 
 from brute_force import import_rows
+from feedkit.operators.staging import FeedImport
 from feedkit.plans import jobs
 from feedkit.sources.landing import LandingZone
+from feedkit.spec import ColumnMap, Feed, FeedConfig, Route
 
 
 def _rows(df):
@@ -31,3 +33,16 @@ def test_import_feed_matches_model(spark, data_root, scale):
     missing = list((exp - act).items())[:5]
     extra = list((act - exp).items())[:5]
     assert not missing and not extra, f"missing {missing} extra {extra}"
+
+
+def test_records_of_each_feed_are_stored_without_a_sort(spark):
+    # Writing a partitioned table would sort all rows of a task in memory first.
+    feeds = {"a": Feed("a"), "b": Feed("b", delimiter=",")}
+    config = FeedConfig(feeds=feeds, routes=(Route("a", "s.a"), Route("b", "s.b")), columns=(ColumnMap("a", "s.a", "v", value_path="c0"), ColumnMap("b", "s.b", "v", value_path="c1")), rules={})
+    rows = [(1, 1, bytearray(b"x"), "a"), (2, 1, bytearray(b"y,z"), "b")]
+    lines = spark.createDataFrame(rows, "file_id bigint, line_no int, raw binary, import_name string")
+    imp = FeedImport(spark, config, lines, spark.createDataFrame([(1, 1), (2, 2)], "file_id bigint, task_id bigint"))
+    stored = imp.all_records()
+    assert stored.inputFiles() and not any("import_name=" in f for f in stored.inputFiles())
+    assert sorted((r["import_name"], *r["fields"]) for r in stored.collect()) == [("a", "x"), ("b", "y", "z")]
+    assert [r["v"] for t in ("s.a", "s.b") for r in imp.staged(t).collect()] == ["x", "z"]
