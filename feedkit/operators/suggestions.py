@@ -92,7 +92,8 @@ def discover_lookups(imp: FeedImport, percent: int = 95) -> DataFrame:
     met = child.select("child", F.explode(parents).alias("parent"))
     pair = ["child_table", "child_column", "parent_table", "parent_column"]
     names = [F.col(f"{side}.target_{what}").alias(f"{side}_{what}") for side in ("child", "parent") for what in ("table", "column")]
-    found = met.groupBy(*names).agg(F.sum("child.n").alias("n_found"))
+    # A row for each pair of columns: stored, as two reads of it would gather all values twice.
+    found = met.groupBy(*names).agg(F.sum("child.n").alias("n_found")).checkpoint()
     own = (F.col("child_table") == F.col("parent_table")) & (F.col("child_column") == F.col("parent_column"))
     totals = found.where(own).select("child_table", "child_column", F.col("n_found").alias("n_values"))
     maps = [(c.target_table, c.target_column, c.lookup_table, c.lookup_column, True) for c in imp.config.columns if c.lookup_table and c.lookup_column]

@@ -60,3 +60,14 @@ def test_lookups_are_found_by_their_values(spark):
             if child[0] != parent[0] and 100 * found >= 95 * held.total():
                 want.append((*child, *parent, held.total(), found, (*child, *parent) == ("s.a", "y", "s.b", "z")))
     assert want and sorted(map(tuple, suggestions.discover_lookups(imp).collect())) == sorted(want)
+
+
+def test_values_are_gathered_once_to_discover_lookups(spark, capsys):
+    config = FeedConfig(
+        feeds={"f": Feed("f")}, routes=(Route("f", "s.a"), Route("f", "s.b")), columns=tuple(ColumnMap("f", t, "x", value_path="c0") for t in ("s.a", "s.b")), rules={}
+    )
+    lines = spark.createDataFrame([("f", 1, 1, bytearray(b"1"))], "import_name string, file_id bigint, line_no int, raw binary")
+    found = suggestions.discover_lookups(FeedImport(spark, config, lines, spark.createDataFrame([(1, 1)], "file_id bigint, task_id bigint")))
+    found.explain()
+    assert "collect_list" not in capsys.readouterr().out
+    assert found.count() == 2
